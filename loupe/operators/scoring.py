@@ -223,7 +223,9 @@ def score_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, keep: list
     """Scores from the join walk; rows with non-finite features get NULL scores."""
     per_tree = path_lengths_by_join(df, models, nodes, keep, model_ids)
     chosen = _select_models(models, model_ids)
-    means = per_tree.groupBy(*keep, "model_id").agg(F.avg("path").alias("mean_path"))
+    paths = F.array_sort(F.collect_list("path"))
+    ordered_sum = F.aggregate(paths, F.lit(0.0), lambda acc, x: acc + x)
+    means = per_tree.groupBy(*keep, "model_id").agg((ordered_sum / F.size(paths)).alias("mean_path"))
     norm = chosen.select("model_id", "mode", "n_train", "sample_size")
     c = leaf_adjustment(F.when(F.col("mode") == "compat", F.col("n_train"))
                         .otherwise(F.least("sample_size", "n_train")), F.col("mode"))

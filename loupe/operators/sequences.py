@@ -135,3 +135,28 @@ def affine_folds(df: DataFrame, keys: list[str], order: Sequence, factor: Column
     return (segs.groupBy(*keys)
             .agg(F.sum(F.col("_CL") * F.col("_Rafter")).alias("fold_left"),
                  F.sum(F.col("_CR") * F.col("_Rbefore")).alias("fold_right")))
+
+
+def running_sum(df: DataFrame, keys: list[str], order: Sequence, value: str, name: str,
+                num_partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the key's rows up to and including this one (NULL as 0)."""
+    seg = segment(df.withColumn("_v", F.coalesce(F.col(value), F.lit(0))), keys, order, num_partitions)
+    local = Window.partitionBy(SEG, *keys).orderBy(LPOS).rowsBetween(Window.unboundedPreceding, 0)
+    seg = seg.withColumn("_lsum", F.sum("_v").over(local))
+    segs = seg.groupBy(SEG, *keys).agg(F.sum("_v").alias("_segsum"))
+    segs = segs.withColumn("_prev", F.coalesce(F.sum("_segsum").over(_prior(keys)), F.lit(0)))
+    out = seg.join(segs.drop("_segsum"), [SEG, *keys])
+    return out.withColumn(name, F.col("_prev") + F.col("_lsum")).drop(SEG, LPOS, "_v", "_lsum", "_prev")
+
+
+def tie_average_rank(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Ascending rank of ``value`` within keys, ties sharing their average rank.
+
+    Distinct values are counted first (map-side combine), ranked with a
+    segmented running sum, and joined back on the value; adaptive execution
+    broadcasts the value table when small and splits hot values otherwise.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    ranked = running_sum(counts, keys, [value], "_cnt", "_upto")
+    ranked = ranked.select(*keys, value, (F.col("_upto") - F.col("_cnt") + (F.col("_cnt") + 1) / 2.0).alias(name))
+    return df.join(ranked, [*keys, value])

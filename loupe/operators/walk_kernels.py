@@ -51,6 +51,15 @@ def walk(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, max_steps: i
     return node, moves, (np.stack(visited) if record else None)
 
 
+def canonical_mean(path: np.ndarray) -> np.ndarray:
+    """Mean over trees (axis 0) summed in ascending order of the values.
+
+    The sum depends only on the multiset of per-tree path lengths, not on the
+    order of the trees, so rows that are mathematically tied stay exactly tied.
+    """
+    return np.add.reduce(np.sort(path, axis=0), axis=0) / path.shape[0]
+
+
 def finite_rows(x: np.ndarray) -> np.ndarray:
     return np.isfinite(x).all(axis=1) if x.shape[1] else np.ones(x.shape[0], dtype=bool)
 
@@ -66,7 +75,7 @@ def score_batches(batches, models: list[dict], keep: list[str]):
             leaf, moves, _ = walk(x, m["feature"], m["threshold"], m["max_steps"])
             tix = np.arange(leaf.shape[0])[:, None]
             path = moves + m["adjustment"][tix, leaf]
-            mean_path = path.mean(axis=0)
+            mean_path = canonical_mean(path)
             score = np.power(2.0, -mean_path / m["normaliser"]) if m["normaliser"] > 0 else np.full(n, np.nan)
             ok = finite_rows(x)
             cols = [batch.column(k) for k in keep]

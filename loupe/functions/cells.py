@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: One CSV cell: a quoted token or a run of non-comma characters, after a
-#: comma or at the start of the line.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+#: One CSV cell: a comma followed by a quoted token or a run of non-comma
+#: characters.  Lines are matched with a comma prepended, so every match is
+#: non-empty (an empty first cell is never skipped by the regex engine).
+CELL_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 #: A complete quoted token.
 QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
@@ -42,8 +43,12 @@ def unquote(c: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """array<string> of unquoted, trimmed cells of a CSV line."""
-    raw = F.regexp_extract_all(line, F.lit(CELL_PATTERN), 1)
-    return F.transform(raw, lambda c: trim_space(unquote(c)))
+    return F.transform(raw_cells(line), lambda c: trim_space(unquote(c)))
+
+
+def raw_cells(line: Column) -> Column:
+    """array<string> of the CSV cells of a line, quotes and padding kept."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), 1)
 
 
 def is_blank(line: Column) -> Column:

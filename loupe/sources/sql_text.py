@@ -9,7 +9,7 @@ tables, so tests can compare the Spark job with an independent engine.
 INTAKE_CLASSIFIED_CTE = r"""
 split AS (
   SELECT file_name, line_no, line, received_at,
-         list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda c: regexp_replace(
              CASE WHEN regexp_full_match(c, '"(?:[^"]|"")*"') THEN replace(c[2:-2], '""', '"') ELSE c END,
              '^\s+|\s+$', '', 'g')) AS cells

@@ -1,0 +1,84 @@
+"""Tables replaced in committed versions, the state of restartable incremental jobs.
+
+Each run writes the new table to a fresh folder, then appends one commit
+row (version, folder, progress mark, side outputs).  Readers trust commit
+rows only, so a run stopped before its commit leaves an unreferenced folder
+and the next run simply redoes that batch: every input is applied exactly
+once.  Everything goes through Spark readers and writers, so the state can
+live on any shared file system.  One writer per table is assumed.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("data", T.StringType()),
+    T.StructField("mark", T.StringType()),
+    T.StructField("extras", T.ArrayType(T.StringType())),
+])
+
+
+class VersionedTable:
+    """A table at ``path`` whose current state is the latest committed version."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def commits(self) -> list[dict]:
+        try:
+            rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(f"{self.path}/_commits").collect())
+        except AnalysisException:
+            return []
+        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+
+    def latest(self) -> dict | None:
+        commits = self.commits()
+        return commits[-1] if commits else None
+
+    def mark(self):
+        """Progress mark of the latest commit (decoded JSON), or None before the first commit."""
+        last = self.latest()
+        return json.loads(last["mark"]) if last and last["mark"] else None
+
+    def current(self) -> DataFrame | None:
+        last = self.latest()
+        return self.spark.read.parquet(f"{self.path}/{last['data']}") if last else None
+
+    def side_output(self, name: str) -> DataFrame | None:
+        """Union of a side output (for example a quarantine) over all committed versions."""
+        folders = [e for c in self.commits() for e in (c["extras"] or []) if e.startswith(f"{name}/")]
+        if not folders:
+            return None
+        return self.spark.read.parquet(*[f"{self.path}/{f}" for f in folders])
+
+    def new_folder(self, prefix: str) -> str:
+        return f"{prefix}-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, table: DataFrame, mark, extras: list[str] | None = None) -> int:
+        """Write ``table`` as the next version, then record the commit with its progress mark."""
+        last = self.latest()
+        version = (last["version"] if last else 0) + 1
+        data = self.new_folder(f"data-{version:06d}")
+        table.write.parquet(f"{self.path}/{data}")
+        row = (version, data, json.dumps(mark), list(extras or []))
+        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
+         .write.json(f"{self.path}/_commits/{self.new_folder(f'v{version:06d}')}"))
+        return version
+
+
+def keep_latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the row greatest in ``order`` (map-side partial aggregation, so hot keys are cheap)."""
+    payload = [c for c in rows.columns if c not in keys and c not in order]
+    winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])).alias("_w")
+    return rows.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + payload]) \
+        .select(*rows.columns)

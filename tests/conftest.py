@@ -35,5 +35,4 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "testdata", "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEG = "_seg"
+MID = "_mid"
 LPOS = "_lpos"
 
 
@@ -29,16 +30,24 @@ def _sort_cols(order: Sequence) -> list[Column]:
 
 
 def segment(df: DataFrame, keys: list[str], order: Sequence, num_partitions: int | None = None) -> DataFrame:
-    """Range-partition on (keys, order) and number rows within each (segment, key).
+    """Range-partition on (keys, order), sort each partition and freeze the layout.
 
-    Adds ``_seg`` (the range partition, in key/order order) and ``_lpos``
-    (1-based position within the segment's part of the key).
+    Adds ``_seg`` (the range partition; segments follow key/order order) and
+    ``_mid``, which increases along the sort order within a segment.  The
+    result is checkpointed to the shared checkpoint folder: range bounds come
+    from sampling, so the layout must be fixed once before it is used by more
+    than one branch of a plan, and the checkpoint also survives lost executors.
     """
     sort = [F.col(k) for k in keys] + _sort_cols(order)
     ranged = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
-    tagged = ranged.withColumn(SEG, F.spark_partition_id())
-    local = Window.partitionBy(SEG, *keys).orderBy(*_sort_cols(order))
-    return tagged.withColumn(LPOS, F.row_number().over(local))
+    tagged = (ranged.sortWithinPartitions(*sort)
+              .withColumn(SEG, F.spark_partition_id())
+              .withColumn(MID, F.monotonically_increasing_id()))
+    return tagged.checkpoint()
+
+
+def _local_window(keys: list[str]):
+    return Window.partitionBy(SEG, *keys).orderBy(MID)
 
 
 def _prior(keys: list[str]):
@@ -47,13 +56,19 @@ def _prior(keys: list[str]):
 
 def with_positions(df: DataFrame, keys: list[str], order: Sequence, num_partitions: int | None = None,
                    position: str = "position", length: str = "length") -> DataFrame:
-    """Add the 1-based ``position`` of each row within its key and the key's ``length``."""
+    """Add the 1-based ``position`` of each row within its key and the key's ``length``.
+
+    Positions inside a segment come from the frozen ``_mid`` ids (no extra
+    shuffle of the rows); a small table of per-(segment, key) counts supplies
+    the offsets of earlier segments.
+    """
     seg = segment(df, keys, order, num_partitions)
-    counts = seg.groupBy(SEG, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = seg.groupBy(SEG, *keys).agg(F.count(F.lit(1)).alias("_n"), F.min(MID).alias("_m0"))
     counts = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(_prior(keys)), F.lit(0)))
               .withColumn(length, F.sum("_n").over(Window.partitionBy(*keys)).cast("bigint")))
     out = seg.join(counts.drop("_n"), [SEG, *keys])
-    return out.withColumn(position, (F.col("_before") + F.col(LPOS)).cast("bigint")).drop(SEG, LPOS, "_before")
+    pos = F.col("_before") + F.col(MID) - F.col("_m0") + 1
+    return out.withColumn(position, pos.cast("bigint")).drop(SEG, MID, "_m0", "_before")
 
 
 def running_count(df: DataFrame, keys: list[str], order: Sequence, flag: Column, name: str,
@@ -65,8 +80,9 @@ def running_count(df: DataFrame, keys: list[str], order: Sequence, flag: Column,
     A NULL flag counts as false.
     """
     seg = segment(df.withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("int")), keys, order, num_partitions)
-    local = Window.partitionBy(SEG, *keys).orderBy(LPOS).rowsBetween(Window.unboundedPreceding, 0)
-    seg = seg.withColumn("_lflag", F.sum("_flag").over(local))
+    local = _local_window(keys).rowsBetween(Window.unboundedPreceding, 0)
+    seg = (seg.withColumn(LPOS, F.row_number().over(_local_window(keys)))
+           .withColumn("_lflag", F.sum("_flag").over(local)))
     segs = seg.groupBy(SEG, *keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("_flag").alias("_nf"),
                                        F.min(F.when(F.col("_flag") == 1, F.col(LPOS))).alias("_lfirst"))
     whole = Window.partitionBy(*keys)
@@ -79,7 +95,7 @@ def running_count(df: DataFrame, keys: list[str], order: Sequence, flag: Column,
            .withColumn(name, (F.col("_fbefore") + F.col("_lflag")).cast("bigint")))
     if first:
         out = out.withColumnRenamed("_kfirst", first)
-    return out.drop(SEG, LPOS, "_before", "_fbefore", "_flag", "_lflag", "_kfirst")
+    return out.drop(SEG, MID, LPOS, "_before", "_fbefore", "_flag", "_lflag", "_kfirst")
 
 
 def adjacent_violations(df: DataFrame, keys: list[str], order: Sequence, value: str,
@@ -91,7 +107,8 @@ def adjacent_violations(df: DataFrame, keys: list[str], order: Sequence, value:
     compare the last value of one segment with the first of the next.
     """
     seg = segment(df, keys, order, num_partitions)
-    local = Window.partitionBy(SEG, *keys).orderBy(LPOS)
+    local = _local_window(keys)
+    seg = seg.withColumn(LPOS, F.row_number().over(local))
     prev = F.lag(F.col(value)).over(local)
     seg = seg.withColumn("_bad", F.when(F.col(LPOS) > 1, ~F.coalesce(ok_pair(prev, F.col(value)), F.lit(False)))
                          .otherwise(F.lit(False)).cast("int"))
@@ -121,8 +138,8 @@ def affine_folds(df: DataFrame, keys: list[str], order: Sequence, factor: Column
     """
     base = df.withColumn("_r", factor.cast("double")).withColumn("_c", addend.cast("double"))
     seg = segment(base, keys, order, num_partitions)
-    up = Window.partitionBy(SEG, *keys).orderBy(LPOS).rowsBetween(Window.unboundedPreceding, -1)
-    down = Window.partitionBy(SEG, *keys).orderBy(F.col(LPOS).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    up = _local_window(keys).rowsBetween(Window.unboundedPreceding, -1)
+    down = Window.partitionBy(SEG, *keys).orderBy(F.col(MID).desc()).rowsBetween(Window.unboundedPreceding, -1)
     seg = (seg.withColumn("_pre", F.coalesce(F.product("_r").over(up), F.lit(1.0)))
            .withColumn("_suf", F.coalesce(F.product("_r").over(down), F.lit(1.0))))
     segs = (seg.groupBy(SEG, *keys)
@@ -141,12 +158,12 @@ def running_sum(df: DataFrame, keys: list[str], order: Sequence, value: str, nam
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = sum of ``value`` over the key's rows up to and including this one (NULL as 0)."""
     seg = segment(df.withColumn("_v", F.coalesce(F.col(value), F.lit(0))), keys, order, num_partitions)
-    local = Window.partitionBy(SEG, *keys).orderBy(LPOS).rowsBetween(Window.unboundedPreceding, 0)
+    local = _local_window(keys).rowsBetween(Window.unboundedPreceding, 0)
     seg = seg.withColumn("_lsum", F.sum("_v").over(local))
     segs = seg.groupBy(SEG, *keys).agg(F.sum("_v").alias("_segsum"))
     segs = segs.withColumn("_prev", F.coalesce(F.sum("_segsum").over(_prior(keys)), F.lit(0)))
     out = seg.join(segs.drop("_segsum"), [SEG, *keys])
-    return out.withColumn(name, F.col("_prev") + F.col("_lsum")).drop(SEG, LPOS, "_v", "_lsum", "_prev")
+    return out.withColumn(name, F.col("_prev") + F.col("_lsum")).drop(SEG, MID, "_v", "_lsum", "_prev")
 
 
 def tie_average_rank(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:

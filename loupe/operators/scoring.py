@@ -70,62 +70,118 @@ def _select_models(models: DataFrame, model_ids) -> DataFrame:
 
 def check_models(models: DataFrame, nodes: DataFrame, model_ids=None) -> None:
     """Refuse models that fail validation (raises :class:`FaultyModelError`)."""
-    chosen = _select_models(models, model_ids)
-    report = model_tables.model_check(chosen, nodes.join(chosen.select("model_id"), "model_id", "left_semi"))
-    bad = [r["model_id"] for r in report.where(~F.col("ok")).select("model_id").collect()]
-    if bad:
-        raise FaultyModelError(f"models {sorted(bad)} fail validation; refusing to score with them")
-    if model_ids is not None:
-        found = {r["model_id"] for r in chosen.select("model_id").collect()}
-        missing = set(int(i) for i in model_ids) - found
-        if missing:
-            raise KeyError(f"no saved model with id {sorted(missing)}")
+    load_forests(models, nodes, model_ids, validate=True)
+
+
+def node_bound(num_trees: int, max_height: int) -> int:
+    """Most nodes a valid model can hold: trees x (2^(h+1) - 1)."""
+    return int(num_trees) * (2 ** (int(max_height) + 1) - 1)
+
+
+def faulty_nodes(meta, rows) -> tuple[int, int]:
+    """(faulty node count, trees found) of one model's collected node rows.
+
+    The same rules as :func:`loupe.operators.model_tables.model_check`, applied
+    to a model already on the driver (its size is bounded before collection).
+    """
+    by = {(r["tree_id"], r["node_id"]): r for r in rows}
+    n_features = len(meta["feature_names"])
+    faulty = 0
+    for (t, n), r in by.items():
+        parent = by.get((t, r["parent_id"])) if r["parent_id"] is not None else None
+        bad = False
+        if n != 1:
+            bad |= r["parent_id"] is None or r["parent_id"] != n // 2 or parent is None
+            bad |= parent is not None and r["depth"] != parent["depth"] + 1
+        else:
+            bad |= r["parent_id"] is not None or r["depth"] != 0
+        bad |= r["depth"] > meta["max_height"]
+        if r["feature"] is not None:
+            left, right = by.get((t, 2 * n)), by.get((t, 2 * n + 1))
+            thr, lo, hi = r["threshold"], r["lo"], r["hi"]
+            bad |= left is None or right is None
+            bad |= thr is None or lo is None or hi is None or not (lo <= thr <= hi)
+            bad |= not (0 <= r["feature"] < n_features)
+            bad |= left is not None and right is not None and left["size"] + right["size"] != r["size"]
+        faulty += int(bad)
+    return faulty, len({t for t, _ in by})
 
 
 def load_forests(models: DataFrame, nodes: DataFrame, model_ids=None, validate: bool = True,
                  max_nodes: int = MAX_BROADCAST_NODES) -> ForestSet:
-    """Load saved models into dense arrays after validating them and checking their size."""
-    if validate:
-        check_models(models, nodes, model_ids)
+    """Load saved models into dense arrays after checking their size and validating them.
+
+    The node count allowed by the models' own settings is checked against
+    ``max_nodes`` before anything is collected (:class:`OverflowError` sends
+    callers to the join walk), and no more than that many rows are collected.
+    """
     chosen = _select_models(models, model_ids)
     meta = chosen.select("model_id", "mode", "num_trees", "sample_size", "max_height", "n_train",
                          "feature_names").collect()
+    if model_ids is not None:
+        missing = set(int(i) for i in model_ids) - {m["model_id"] for m in meta}
+        if missing:
+            raise KeyError(f"no saved model with id {sorted(missing)}")
+    bound = sum(node_bound(m["num_trees"], m["max_height"]) for m in meta)
+    if bound > max_nodes:
+        raise OverflowError(f"models may hold {bound} nodes, above the broadcast bound of {max_nodes}; "
+                            "use the join walk")
     picked = nodes.join(chosen.select("model_id"), "model_id", "left_semi")
-    total = picked.count()
-    if total > max_nodes:
-        raise OverflowError(f"{total} nodes exceed the broadcast bound of {max_nodes}; use the join walk")
-    rows = picked.select("model_id", "tree_id", "node_id", "size", "feature", "threshold").collect()
-    out = []
+    rows = picked.select("model_id", "tree_id", "node_id", "parent_id", "depth", "size", "feature", "threshold",
+                         "lo", "hi").limit(bound + 1).collect()
+    out, bad = [], []
     for m in sorted(meta, key=lambda r: r["model_id"]):
         mine = [r for r in rows if r["model_id"] == m["model_id"]]
-        tree_ids = np.array(sorted({r["tree_id"] for r in mine}), dtype=np.int64)
-        t_index = {t: i for i, t in enumerate(tree_ids)}
-        max_node = max((r["node_id"] for r in mine), default=1)
-        width = 2 * max_node + 2
-        feature = np.full((len(tree_ids), width), -1, dtype=np.int64)
-        threshold = np.zeros((len(tree_ids), width))
-        size = np.zeros((len(tree_ids), width), dtype=np.int64)
-        for r in mine:
-            t = t_index[r["tree_id"]]
-            size[t, r["node_id"]] = r["size"]
-            if r["feature"] is not None:
-                feature[t, r["node_id"]] = r["feature"]
-                threshold[t, r["node_id"]] = r["threshold"] if r["threshold"] is not None else np.nan
-        out.append({
-            "model_id": int(m["model_id"]), "mode": m["mode"],
-            "feature_names": list(m["feature_names"]), "columns": [f"_f_{c}" for c in m["feature_names"]],
-            "normaliser": normaliser(m["mode"], int(m["n_train"]), int(m["sample_size"])),
-            "tree_ids": tree_ids, "feature": feature, "threshold": threshold, "size": size,
-            "adjustment": leaf_adjustment_np(size, m["mode"]),
-            "max_steps": int(max(m["max_height"], int(math.log2(width))) + 1),
-        })
+        if validate:
+            faulty, trees_found = faulty_nodes(m, mine)
+            if faulty or trees_found != m["num_trees"] or len(mine) > node_bound(m["num_trees"], m["max_height"]):
+                bad.append(m["model_id"])
+                continue
+        out.append(_arrays(m, mine))
+    if bad:
+        raise FaultyModelError(f"models {sorted(bad)} fail validation; refusing to score with them")
     return ForestSet(out)
 
 
+def _arrays(m, mine) -> dict:
+    tree_ids = np.array(sorted({r["tree_id"] for r in mine}), dtype=np.int64)
+    t_index = {t: i for i, t in enumerate(tree_ids)}
+    max_node = max((r["node_id"] for r in mine), default=1)
+    width = 2 * max_node + 2
+    feature = np.full((len(tree_ids), width), -1, dtype=np.int64)
+    threshold = np.zeros((len(tree_ids), width))
+    size = np.zeros((len(tree_ids), width), dtype=np.int64)
+    for r in mine:
+        t = t_index[r["tree_id"]]
+        size[t, r["node_id"]] = r["size"]
+        if r["feature"] is not None:
+            feature[t, r["node_id"]] = r["feature"]
+            threshold[t, r["node_id"]] = r["threshold"] if r["threshold"] is not None else np.nan
+    return {
+        "model_id": int(m["model_id"]), "mode": m["mode"],
+        "feature_names": list(m["feature_names"]), "columns": [f"_f_{c}" for c in m["feature_names"]],
+        "normaliser": normaliser(m["mode"], int(m["n_train"]), int(m["sample_size"])),
+        "tree_ids": tree_ids, "feature": feature, "threshold": threshold, "size": size,
+        "adjustment": leaf_adjustment_np(size, m["mode"]),
+        "max_steps": int(max(m["max_height"], int(math.log2(width))) + 1),
+    }
+
+
 def _inputs(df: DataFrame, forests: ForestSet, keep: list[str]) -> DataFrame:
-    """Keep columns plus every model feature as double, NULL as -1.0."""
+    """Keep columns plus every model feature as double, NULL as -1.0.
+
+    The walk is CPU work in Python workers.  A large input already arrives in
+    many scan partitions; only when the scan yields fewer partitions than the
+    cluster has cores (for example one Parquet row group) are rows spread
+    round-robin so every core takes part.
+    """
     feats = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"_f_{c}") for c in forests.feature_columns]
-    return df.select(*[F.col(k) for k in keep], *feats)
+    out = df.select(*[F.col(k) for k in keep], *feats)
+    if not df.isStreaming:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if out.rdd.getNumPartitions() < cores:
+            out = out.repartition(cores)
+    return out
 
 
 def _keep_fields(df: DataFrame, keep: list[str]) -> list[T.StructField]:

@@ -28,22 +28,28 @@ def walk(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, max_steps: i
     """Route every row through every tree.
 
     Returns ``(leaf, moves)`` of shape (trees, rows), and when ``record`` is set
-    the node visited at each step, shape (steps + 1, trees, rows).
+    the node visited at each step, shape (steps + 1, trees, rows).  Lookups are
+    flat ``take`` calls on raveled arrays (tree offset + node id).
     """
-    trees, n = feature.shape[0], x.shape[0]
+    trees, width = feature.shape
+    n, d = x.shape
     node = np.ones((trees, n), dtype=np.int64)
     moves = np.zeros((trees, n), dtype=np.int32)
-    tix = np.arange(trees)[:, None]
-    rix = np.arange(n)[None, :]
+    tree_base = (np.arange(trees, dtype=np.int64) * width)[:, None]
+    row_base = (np.arange(n, dtype=np.int64) * max(d, 1))[None, :]
+    feat_flat, thr_flat, x_flat = feature.ravel(), threshold.ravel(), x.ravel()
     visited = [node.copy()] if record else None
-    width = max(x.shape[1], 1)
     for _ in range(max_steps):
-        f = feature[tix, node]
+        idx = tree_base + node
+        f = np.take(feat_flat, idx)
         active = f >= 0
         if not active.any():
             break
-        v = x[rix, np.clip(f, 0, width - 1)] if x.shape[1] else np.zeros_like(node, dtype=np.float64)
-        right = ~(v < threshold[tix, node])
+        if d:
+            v = np.take(x_flat, row_base + np.clip(f, 0, d - 1))
+        else:
+            v = np.zeros(node.shape)
+        right = ~(v < np.take(thr_flat, idx))
         node = np.where(active, 2 * node + right, node)
         moves += active
         if record:

@@ -204,11 +204,19 @@ def test_forest_small_inputs(spark):
 
 
 def test_scoring_plan_has_no_shuffle(spark, sf001):
+    """With an input already spread over the cores, scoring is one narrow pass over the scan."""
     from loupe.session import read_table
     models, nodes = read_table(spark, sf001, "forest_models"), read_table(spark, sf001, "forest_nodes")
-    apps = read_table(spark, sf001, "applicants")
-    plan = SC.score(apps, SC.load_forests(models, nodes), ["applicant_id"])._jdf.queryExecution().executedPlan().toString()
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 5000, numPartitions=cores).select(
+        F.col("id").alias("applicant_id"), *[(F.col("id") % 7).cast("double").alias(c) for c in
+                                             ["util_ratio", "age_years", "past_due_30", "debt_ratio", "income_stated",
+                                              "open_accounts", "past_due_90", "mortgages", "past_due_60",
+                                              "dependents"]])
+    scored = SC.score(rows, SC.load_forests(models, nodes), ["applicant_id"])
+    plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "MapInArrow" in plan
+    assert scored.count() == 5000 * 4
 
 
 def test_join_walk_matches_broadcast_walk(spark, sf001):
@@ -236,3 +244,22 @@ def test_training_job_count_does_not_grow_with_trees(spark, planted):
     few, many = jobs(2), jobs(64)
     # Adaptive execution may add or save one planning job; the count must not grow with the trees.
     assert many <= few + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_scoring_guard_agrees_with_model_check(spark, folder):
+    import os
+    from loupe.session import read_table
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    models, nodes = read_table(spark, d, "forest_models"), read_table(spark, d, "forest_nodes")
+    report = {r["model_id"]: r for r in MT.model_check(models, nodes).collect()}
+    meta = {r["model_id"]: r for r in models.collect()}
+    rows = nodes.collect()
+    for model_id, r in report.items():
+        faulty, trees = SC.faulty_nodes(meta[model_id], [x for x in rows if x["model_id"] == model_id])
+        assert (faulty, trees) == (r["faulty_nodes"], r["trees_found"])
+        if r["ok"]:
+            SC.load_forests(models, nodes, [model_id])
+        else:
+            with pytest.raises(SC.FaultyModelError):
+                SC.load_forests(models, nodes, [model_id])

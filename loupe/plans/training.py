@@ -47,14 +47,15 @@ def anomaly_report(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     accepted.select("file_name", "line_no", "row_id", "label", "features").write.parquet(f"{run}/features")
     I.quarantined(classified).write.parquet(f"{run}/quarantine")
     names = _header_names(classified)
+    first = (accepted.select("file_name", "line_no", "row_id", "label", "received_at", "features")
+             .orderBy("received_at", "file_name", "line_no").limit(k).persist(StorageLevel.MEMORY_AND_DISK))
+    first.count()
     classified.unpersist()
     rows = spark.read.parquet(f"{run}/features")
     model = FO.fit_isolation_forest(rows, "features", ["file_name", "line_no"], feature_names=names or None,
                                     mode="compat", num_trees=2, sample_size=256, seed=SEED)
     model.save(f"{run}/model")
     names = model.feature_names
-    first = (accepted.select("file_name", "line_no", "row_id", "label", "received_at", "features")
-             .orderBy("received_at", "file_name", "line_no").limit(k))
     wide = first.select("file_name", "line_no", "row_id", "label", "received_at",
                         *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
     models, nodes = model.saved_tables()

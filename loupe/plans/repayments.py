@@ -29,9 +29,16 @@ def repayments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "repayments")
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per payment_id (re-delivered copies are identical, so any copy will do)."""
-    return df.dropDuplicates(["payment_id"])
+def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per payment_id (re-delivered copies are identical, so any copy will do).
+
+    With ``columns`` naming only fixed-width columns the de-duplication runs
+    as a hash aggregation (no sort); text columns force a sort-based one.
+    """
+    if columns is None:
+        return df.dropDuplicates(["payment_id"])
+    rest = [c for c in columns if c != "payment_id"]
+    return df.groupBy("payment_id").agg(*[F.first(c).alias(c) for c in rest])
 
 
 def repayment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,23 +55,35 @@ def normalise_channel(c):
     return F.lower(trim_space(c))
 
 
-def repayment_profile(records: DataFrame) -> DataFrame:
-    """One row per account summarising de-duplicated records (partial aggregation, one shuffle)."""
-    return (records.groupBy("account_id")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("records"),
-                 F.countDistinct("installment_no").cast("bigint").alias("installments"),
-                 F.count(F.when(F.col("days_late") > 0, 1)).cast("bigint").alias("late_records"),
-                 F.max("days_late").alias("max_days_late"),
-                 F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("paid_total"),
-                 F.sum("amount_due").alias("due_total"),
-                 F.coalesce(F.product("rate_factor"), F.lit(1.0)).alias("growth"),
-                 F.min("due_date").alias("first_due"), F.max("due_date").alias("last_due"),
-                 F.array_sort(F.collect_set(normalise_channel(F.col("channel")))).alias("channels")))
+PROFILE_COLUMNS = ["payment_id", "account_id", "installment_no", "due_date", "amount_due", "amount_paid",
+                   "days_late", "rate_factor"]
+
+
+def repayment_profile(feed: DataFrame) -> DataFrame:
+    """One row per account summarising its records, each payment_id counted once.
+
+    Numbers come from de-duplicated fixed-width columns (hash aggregation);
+    the channel set is collected from the raw rows, where repeated copies
+    cannot change a set, and joined on the one-row-per-account side.
+    """
+    records = distinct_records(feed, PROFILE_COLUMNS)
+    numbers = (records.groupBy("account_id")
+               .agg(F.count(F.lit(1)).cast("bigint").alias("records"),
+                    F.countDistinct("installment_no").cast("bigint").alias("installments"),
+                    F.count(F.when(F.col("days_late") > 0, 1)).cast("bigint").alias("late_records"),
+                    F.max("days_late").alias("max_days_late"),
+                    F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("paid_total"),
+                    F.sum("amount_due").alias("due_total"),
+                    F.coalesce(F.product("rate_factor"), F.lit(1.0)).alias("growth"),
+                    F.min("due_date").alias("first_due"), F.max("due_date").alias("last_due")))
+    channels = feed.groupBy("account_id").agg(
+        F.array_sort(F.collect_set(normalise_channel(F.col("channel")))).alias("channels"))
+    return numbers.join(channels, "account_id")
 
 
 def account_repayment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, lateness, totals, growth and channels per account."""
-    return repayment_profile(distinct_records(repayments(spark, data_dir)))
+    return repayment_profile(repayments(spark, data_dir))
 
 
 ACCOUNT_PROFILE_SQL = r"""
@@ -103,7 +122,8 @@ def late_runs(records: DataFrame, late_days: int = 30) -> DataFrame:
 
 def late_payment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's longest run of consecutive seriously late (over 30 days) repayments."""
-    return late_runs(distinct_records(repayments(spark, data_dir)))
+    feed = repayments(spark, data_dir)
+    return late_runs(distinct_records(feed, ["payment_id", "account_id", "due_date", "days_late"]))
 
 
 LATE_RUNS_SQL = """
@@ -250,8 +270,14 @@ SELECT k.account_id, CAST(coalesce(c.n, 0) + 1 AS INTEGER), NULL, 0 FROM keys k
 
 
 def _per_key(spark: SparkSession, data_dir: str, agg, name: str, default) -> DataFrame:
+    """One aggregate per key over every applicant and every account.
+
+    Applicant ids are unique, so a full outer join of them with the
+    per-account aggregate yields each key once without a separate distinct.
+    """
     per = repayments(spark, data_dir).groupBy("account_id").agg(agg.alias("_v"))
-    return (all_keys(spark, data_dir).join(per, "account_id", "left")
+    apps = read_table(spark, data_dir, "applicants").select(F.col("applicant_id").alias("account_id"))
+    return (apps.join(per, "account_id", "full_outer")
             .select("account_id", F.coalesce(F.col("_v"), F.lit(default)).alias(name)))
 
 

@@ -86,7 +86,9 @@ def account_anomaly_scores(spark: SparkSession, data_dir: str, num_trees: int =
                            seed: int = SEED) -> DataFrame:
     """Per-account repayment features, a standard-mode forest trained on them, and every account's score."""
     run = scratch_dir(spark, "account-anomalies")
-    account_features(distinct_records(repayments(spark, data_dir))).write.parquet(f"{run}/features")
+    feed = repayments(spark, data_dir)
+    records = distinct_records(feed, ["payment_id", "account_id", "days_late", "amount_paid", "amount_due"])
+    account_features(records).write.parquet(f"{run}/features")
     feats = spark.read.parquet(f"{run}/features")
     model = FO.fit_isolation_forest(feats, ACCOUNT_FEATURES, ["account_id"], mode="standard",
                                     num_trees=num_trees, sample_size=sample_size, seed=seed)

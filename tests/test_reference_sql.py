@@ -77,6 +77,7 @@ SCORING_CASES = [
     (S.roc_auc, S.ROC_AUC_SQL, ["model_id"]),
     (S.score_label_lift, S.SCORE_DECILES_SQL, ["decile"]),
     (S.score_mode_agreement, S.MODE_AGREEMENT_SQL, None),
+    (S.score_feature_attribution, S.FEATURE_ATTRIBUTION_SQL, ["applicant_id", "feature_name"]),
     (B.branch_anomaly_rollup, B.BRANCH_ANOMALY_ROLLUP_SQL, ["unit_id"]),
 ]
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 #: non-empty (an empty first cell is never skipped by the regex engine).
 CELL_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
-#: A complete quoted token.
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+#: White space trimmed from cells and ignored in blank lines: space, tab, line feed,
+#: carriage return, vertical tab and form feed.
+WHITESPACE = " \t\n\r\x0b\x0c"
 
 #: Finite-looking decimal number: optional sign, ASCII digits, optional point
 #: and exponent.  (Overflow such as 1e400 is rejected separately.)
@@ -27,18 +28,20 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 #: A 64-bit integer written in ASCII digits with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-BLANK_PATTERN = r"^\s*$"
-
-
 def trim_space(c: Column) -> Column:
-    """Strip leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Strip leading and trailing white space (see ``WHITESPACE``)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def unquote(c: Column) -> Column:
-    """Remove the quotes of a quoted token and undouble inner quotes."""
+    """Remove the quotes of a quoted token and undouble inner quotes.
+
+    A cell taken by ``CELL_PATTERN`` that starts and ends with a quote is a
+    complete quoted token (an unclosed quote never ends the cell with one).
+    """
     inner = F.substring(c, F.lit(2), F.length(c) - 2)
-    return F.when(c.rlike(QUOTED_PATTERN), F.regexp_replace(inner, '""', '"')).otherwise(c)
+    quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
 
 
 def split_cells(line: Column) -> Column:
@@ -52,7 +55,8 @@ def raw_cells(line: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    return line.rlike(BLANK_PATTERN)
+    """Empty or white space only."""
+    return F.length(trim_space(line)) == 0
 
 
 def is_finite_decimal(cell: Column) -> Column:

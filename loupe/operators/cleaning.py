@@ -12,6 +12,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loupe.functions.cells import trim_space
+
 
 def fill_missing(c: Column, default) -> Column:
     """The value, or ``default`` where it is NULL."""
@@ -63,7 +65,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"x{i}"))
         if type_name == "string":
-            aggs.append(F.count(F.when(c.rlike(r"^\s*$"), 1)).alias(f"b{i}"))
+            aggs.append(F.count(F.when(F.length(trim_space(c)) == 0, 1)).alias(f"b{i}"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"b{i}"))
     totals = df.agg(*aggs)

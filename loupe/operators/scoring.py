@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from loupe.functions.costs import leaf_adjustment, leaf_adjustment_np, normaliser
 from loupe.operators import model_tables, walk_kernels
+from loupe.session import spread_small_input
 
 # Ship the batch kernels by value so workers need NumPy and PyArrow only.
 cloudpickle.register_pickle_by_value(walk_kernels)
@@ -176,12 +177,7 @@ def _inputs(df: DataFrame, forests: ForestSet, keep: list[str]) -> DataFrame:
     round-robin so every core takes part.
     """
     feats = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"_f_{c}") for c in forests.feature_columns]
-    out = df.select(*[F.col(k) for k in keep], *feats)
-    if not df.isStreaming:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if out.rdd.getNumPartitions() < cores:
-            out = out.repartition(cores)
-    return out
+    return spread_small_input(df.select(*[F.col(k) for k in keep], *feats))
 
 
 def _keep_fields(df: DataFrame, keep: list[str]) -> list[T.StructField]:

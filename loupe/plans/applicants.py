@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loupe.operators import cleaning as CL
 from loupe.operators import sampling as S
 from loupe.session import read_table, scratch_dir
+from loupe.sources.sql_text import WS_SQL
 
 #: The applicant feature columns, in the order of the intake file header.
 FEATURES = ["util_ratio", "age_years", "past_due_30", "debt_ratio", "income_stated",
@@ -108,7 +109,7 @@ def _profile_sql() -> str:
     parts = []
     for name, kind in cols:
         nans = f"count(*) FILTER (WHERE isnan({name}))" if kind == "d" else "0"
-        blanks = f"count(*) FILTER (WHERE regexp_full_match({name}, '\\s*'))" if kind == "s" else "0"
+        blanks = f"count(*) FILTER (WHERE trim({name}, {WS_SQL}) = '')" if kind == "s" else "0"
         parts.append(f"SELECT '{name}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {name} IS NULL) AS nulls, "
                      f"CAST({nans} AS BIGINT) AS nans, CAST({blanks} AS BIGINT) AS blanks FROM applicants")
     return "\nUNION ALL\n".join(parts)

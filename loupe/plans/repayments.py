@@ -92,7 +92,7 @@ SELECT account_id, count(*) AS records, count(DISTINCT installment_no) AS instal
        count(*) FILTER (WHERE days_late > 0) AS late_records, max(days_late) AS max_days_late,
        coalesce(sum(amount_paid), 0.0) AS paid_total, sum(amount_due) AS due_total,
        coalesce(product(rate_factor), 1.0) AS growth, min(due_date) AS first_due, max(due_date) AS last_due,
-       coalesce(list_sort(list(DISTINCT lower(regexp_replace(channel, '^\s+|\s+$', '', 'g')))
+       coalesce(list_sort(list(DISTINCT lower(trim(channel, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))))
                           FILTER (WHERE channel IS NOT NULL)), []) AS channels
 FROM r GROUP BY account_id
 """

@@ -4,21 +4,25 @@ Reference queries restate what a job returns in plain SQL over the same
 tables, so tests can compare the Spark job with an independent engine.
 """
 
+#: The white space set of ``loupe.functions.cells.WHITESPACE`` as a DuckDB expression.
+WS_SQL = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
 #: CSV cells of intake lines plus the file header and the validation outcome,
 #: the same rules as ``loupe.sources.intake.classify_lines``.
 INTAKE_CLASSIFIED_CTE = r"""
 split AS (
   SELECT file_name, line_no, line, received_at,
          list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-           lambda c: regexp_replace(
-             CASE WHEN regexp_full_match(c, '"(?:[^"]|"")*"') THEN replace(c[2:-2], '""', '"') ELSE c END,
-             '^\s+|\s+$', '', 'g')) AS cells
+           lambda c: trim(
+             CASE WHEN starts_with(c, '"') AND ends_with(c, '"') AND length(c) >= 2
+                  THEN replace(c[2:-2], '""', '"') ELSE c END,
+             chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS cells
   FROM intake_lines
 ),
 hdr AS (SELECT file_name, cells AS header FROM split WHERE line_no = 1),
 classified AS (
   SELECT s.*, h.header,
-    CASE WHEN regexp_full_match(s.line, '\s*') THEN 'blank'
+    CASE WHEN trim(s.line, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) = '' THEN 'blank'
          WHEN h.header IS NOT NULL AND s.cells = h.header THEN 'header'
          WHEN h.header IS NULL OR len(s.cells) <> len(h.header) THEN 'cell_count'
          WHEN NOT (regexp_full_match(s.cells[1], '[+-]?[0-9]+') AND TRY_CAST(s.cells[1] AS BIGINT) IS NOT NULL)

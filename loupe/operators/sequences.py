@@ -19,6 +19,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from loupe.session import checkpoint
 
 SEG = "_seg"
 MID = "_mid"
@@ -43,7 +44,7 @@ def segment(df: DataFrame, keys: list[str], order: Sequence, num_partitions: int
     tagged = (ranged.sortWithinPartitions(*sort)
               .withColumn(SEG, F.spark_partition_id())
               .withColumn(MID, F.monotonically_increasing_id()))
-    return tagged.checkpoint()
+    return checkpoint(tagged)
 
 
 def _local_window(keys: list[str]):

@@ -58,6 +58,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpoint(df):
+    """Reliable checkpoint to the shared checkpoint folder (cuts lineage, survives lost executors)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for written tables."""
     root = ensure_checkpoint_dir(spark)

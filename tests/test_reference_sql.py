@@ -79,6 +79,7 @@ SCORING_CASES = [
     (S.score_mode_agreement, S.MODE_AGREEMENT_SQL, None),
     (S.score_feature_attribution, S.FEATURE_ATTRIBUTION_SQL, ["applicant_id", "feature_name"]),
     (B.branch_anomaly_rollup, B.BRANCH_ANOMALY_ROLLUP_SQL, ["unit_id"]),
+    (B.branch_score_drift, B.BRANCH_SCORE_DRIFT_SQL, ["unit_id", "month"]),
     (IS.stream_score_intake, S.INTAKE_LINE_SCORES_SQL, ["file_name", "line_no"]),
     (INC.forest_score_incremental, S.INTAKE_LATEST_SCORES_SQL, ["row_id"]),
     (IS.stream_anomaly_counts_by_day, S.INTAKE_DAILY_SCORE_COUNTS_SQL, ["day"]),

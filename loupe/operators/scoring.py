@@ -272,7 +272,7 @@ def path_lengths_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, kee
 
 def score_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, keep: list[str],
                   model_ids=None) -> DataFrame:
-    """Scores from the join walk; rows with non-finite features get NULL scores."""
+    """Scores from the join walk; rows with a NaN or infinite model feature get NULL scores."""
     per_tree = path_lengths_by_join(df, models, nodes, keep, model_ids)
     chosen = _select_models(models, model_ids)
     paths = F.array_sort(F.collect_list("path"))
@@ -283,6 +283,17 @@ def score_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, keep: list
                         .otherwise(F.least("sample_size", "n_train")), F.col("mode"))
     scored = means.join(norm, "model_id").select(*keep, "model_id", "mean_path",
                                                  F.pow(F.lit(2.0), -F.col("mean_path") / c).alias("score"))
+    unscored = []
+    for m in chosen.select("model_id", "feature_names").collect():
+        values = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in m["feature_names"]]
+        bad = F.lit(False)
+        for v in values:
+            bad = bad | F.isnan(v) | (F.abs(v) == float("inf"))
+        unscored.append(df.where(bad).select(*keep, F.lit(m["model_id"]).cast("int").alias("model_id"),
+                                             F.lit(None).cast("double").alias("mean_path"),
+                                             F.lit(None).cast("double").alias("score")))
+    for u in unscored:
+        scored = scored.unionByName(u)
     return scored
 
 

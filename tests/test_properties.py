@@ -232,6 +232,23 @@ def test_join_walk_matches_broadcast_walk(spark, sf001):
     assert set(b) <= set(a)
 
 
+def test_join_walk_beyond_broadcast_bound(spark, sf001):
+    """Past the broadcast bound the automatic path joins level by level and keeps non-finite rows as NULL."""
+    from loupe.session import read_table
+    models, nodes = read_table(spark, sf001, "forest_models"), read_table(spark, sf001, "forest_nodes")
+    rows = read_table(spark, sf001, "applicants").limit(200).union(
+        read_table(spark, sf001, "applicants").limit(1).withColumn("util_ratio", F.lit(float("nan")))
+        .withColumn("applicant_id", F.lit(-1).cast("long")))
+    auto = {(r["applicant_id"], r["model_id"]): r["score"]
+            for r in SC.score_auto(rows, models, nodes, ["applicant_id"], [1, 2], max_nodes=10).collect()}
+    walked = {(r["applicant_id"], r["model_id"]): r["score"]
+              for r in SC.score(rows, SC.load_forests(models, nodes, [1, 2]), ["applicant_id"]).collect()}
+    assert set(auto) == set(walked)
+    assert auto[(-1, 1)] is None and auto[(-1, 2)] is None
+    for k, v in walked.items():
+        assert (auto[k] is None and v is None) or auto[k] == pytest.approx(v, abs=1e-12)
+
+
 def test_training_job_count_does_not_grow_with_trees(spark, planted):
     tracker = spark.sparkContext.statusTracker()
 

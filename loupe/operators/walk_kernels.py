@@ -57,6 +57,17 @@ def walk(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, max_steps: i
     return node, moves, (np.stack(visited) if record else None)
 
 
+#: Largest trees x rows block walked at once, bounding worker memory for big forests.
+MAX_BLOCK = 2_000_000
+
+
+def row_chunks(batch: pa.RecordBatch, trees: int):
+    """Slices of ``batch`` whose trees x rows block stays within ``MAX_BLOCK``."""
+    step = max(1, MAX_BLOCK // max(trees, 1))
+    for start in range(0, batch.num_rows, step):
+        yield batch.slice(start, step)
+
+
 def canonical_mean(path: np.ndarray) -> np.ndarray:
     """Mean over trees (axis 0) summed in ascending order of the values.
 
@@ -70,24 +81,30 @@ def finite_rows(x: np.ndarray) -> np.ndarray:
     return np.isfinite(x).all(axis=1) if x.shape[1] else np.ones(x.shape[0], dtype=bool)
 
 
+def blocks(batches, models: list[dict]):
+    """(model, rows) pairs: every non-empty batch for every model, cut by ``row_chunks``."""
+    for whole in batches:
+        for m in models:
+            for batch in row_chunks(whole, len(m["tree_ids"])):
+                if batch.num_rows:
+                    yield m, batch
+
+
 def score_batches(batches, models: list[dict], keep: list[str]):
     """mapInArrow body: one output row per input row and model (keep columns, model_id, mean_path, score)."""
-    for batch in batches:
+    for m, batch in blocks(batches, models):
         n = batch.num_rows
-        if n == 0:
-            continue
-        for m in models:
-            x = feature_matrix(batch, m["columns"])
-            leaf, moves, _ = walk(x, m["feature"], m["threshold"], m["max_steps"])
-            tix = np.arange(leaf.shape[0])[:, None]
-            path = moves + m["adjustment"][tix, leaf]
-            mean_path = canonical_mean(path)
-            score = np.power(2.0, -mean_path / m["normaliser"]) if m["normaliser"] > 0 else np.full(n, np.nan)
-            ok = finite_rows(x)
-            cols = [batch.column(k) for k in keep]
-            cols += [pa.array(np.full(n, m["model_id"], dtype=np.int32)),
-                     pa.array(mean_path, mask=~ok), pa.array(score, mask=~ok)]
-            yield pa.RecordBatch.from_arrays(cols, names=keep + ["model_id", "mean_path", "score"])
+        x = feature_matrix(batch, m["columns"])
+        leaf, moves, _ = walk(x, m["feature"], m["threshold"], m["max_steps"])
+        tix = np.arange(leaf.shape[0])[:, None]
+        path = moves + m["adjustment"][tix, leaf]
+        mean_path = canonical_mean(path)
+        score = np.power(2.0, -mean_path / m["normaliser"]) if m["normaliser"] > 0 else np.full(n, np.nan)
+        ok = finite_rows(x)
+        cols = [batch.column(k) for k in keep]
+        cols += [pa.array(np.full(n, m["model_id"], dtype=np.int32)),
+                 pa.array(mean_path, mask=~ok), pa.array(score, mask=~ok)]
+        yield pa.RecordBatch.from_arrays(cols, names=keep + ["model_id", "mean_path", "score"])
 
 
 def path_batches(batches, models: list[dict], keep: list[str]):
@@ -95,58 +112,52 @@ def path_batches(batches, models: list[dict], keep: list[str]):
 
     Rows with a NaN or infinite feature are left out.
     """
-    for batch in batches:
-        if batch.num_rows == 0:
+    for m, batch in blocks(batches, models):
+        x = feature_matrix(batch, m["columns"])
+        ok = finite_rows(x)
+        if not ok.any():
             continue
-        for m in models:
-            x = feature_matrix(batch, m["columns"])
-            ok = finite_rows(x)
-            if not ok.any():
-                continue
-            idx = np.nonzero(ok)[0]
-            leaf, moves, _ = walk(x[idx], m["feature"], m["threshold"], m["max_steps"])
-            trees = leaf.shape[0]
-            tix = np.arange(trees)[:, None]
-            path = moves + m["adjustment"][tix, leaf]
-            take = pa.array(np.tile(idx, trees))
-            cols = [batch.column(k).take(take) for k in keep]
-            cols += [pa.array(np.full(trees * len(idx), m["model_id"], dtype=np.int32)),
-                     pa.array(np.repeat(m["tree_ids"], len(idx)).astype(np.int32)),
-                     pa.array(leaf.reshape(-1)), pa.array(moves.reshape(-1).astype(np.int32)),
-                     pa.array(path.reshape(-1).astype(np.float64))]
-            yield pa.RecordBatch.from_arrays(cols, names=keep + ["model_id", "tree_id", "leaf_id", "moves", "path"])
+        idx = np.nonzero(ok)[0]
+        leaf, moves, _ = walk(x[idx], m["feature"], m["threshold"], m["max_steps"])
+        trees = leaf.shape[0]
+        tix = np.arange(trees)[:, None]
+        path = moves + m["adjustment"][tix, leaf]
+        take = pa.array(np.tile(idx, trees))
+        cols = [batch.column(k).take(take) for k in keep]
+        cols += [pa.array(np.full(trees * len(idx), m["model_id"], dtype=np.int32)),
+                 pa.array(np.repeat(m["tree_ids"], len(idx)).astype(np.int32)),
+                 pa.array(leaf.reshape(-1)), pa.array(moves.reshape(-1).astype(np.int32)),
+                 pa.array(path.reshape(-1).astype(np.float64))]
+        yield pa.RecordBatch.from_arrays(cols, names=keep + ["model_id", "tree_id", "leaf_id", "moves", "path"])
 
 
 def trace_batches(batches, models: list[dict], keep: list[str]):
     """mapInArrow body: every node visited by every row in every tree, root first."""
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        for m in models:
-            x = feature_matrix(batch, m["columns"])
-            _, moves, visited = walk(x, m["feature"], m["threshold"], m["max_steps"], record=True)
-            steps, trees, n = visited.shape
-            s_ix, t_ix, r_ix = np.meshgrid(np.arange(steps), np.arange(trees), np.arange(n), indexing="ij")
-            live = s_ix <= moves[None, :, :]
-            s, t, r = s_ix[live], t_ix[live], r_ix[live]
-            node = visited[s, t, r]
-            feat = m["feature"][t, node]
-            is_branch = feat >= 0
-            names = np.array(list(m["feature_names"]) + [None], dtype=object)
-            fname = names[np.where(is_branch, np.clip(feat, 0, len(m["feature_names"]) - 1), len(names) - 1)]
-            value = np.where(is_branch, x[r, np.clip(feat, 0, max(x.shape[1], 1) - 1)] if x.shape[1] else 0.0, np.nan)
-            thr = m["threshold"][t, node]
-            nxt_step = np.minimum(s + 1, steps - 1)
-            went_right = visited[nxt_step, t, r] == 2 * node + 1
-            went = np.where(is_branch, np.where(went_right, "right", "left"), None).astype(object)
-            adj = m["adjustment"][t, node]
-            cols = [batch.column(k).take(pa.array(r)) for k in keep]
-            cols += [pa.array(np.full(len(s), m["model_id"], dtype=np.int32)),
-                     pa.array(m["tree_ids"][t].astype(np.int32)), pa.array(s.astype(np.int32)),
-                     pa.array(node), pa.array(m["size"][t, node]),
-                     pa.array(fname, type=pa.string()),
-                     pa.array(thr, mask=~is_branch), pa.array(value, mask=~is_branch),
-                     pa.array(went, type=pa.string()), pa.array(adj, mask=is_branch)]
-            yield pa.RecordBatch.from_arrays(cols, names=keep + ["model_id", "tree_id", "step", "node_id", "size",
-                                                               "feature_name", "threshold", "value", "went",
-                                                               "adjustment"])
+    for m, batch in blocks(batches, models):
+        x = feature_matrix(batch, m["columns"])
+        _, moves, visited = walk(x, m["feature"], m["threshold"], m["max_steps"], record=True)
+        steps, trees, n = visited.shape
+        s_ix, t_ix, r_ix = np.meshgrid(np.arange(steps), np.arange(trees), np.arange(n), indexing="ij")
+        live = s_ix <= moves[None, :, :]
+        s, t, r = s_ix[live], t_ix[live], r_ix[live]
+        node = visited[s, t, r]
+        feat = m["feature"][t, node]
+        is_branch = feat >= 0
+        names = np.array(list(m["feature_names"]) + [None], dtype=object)
+        fname = names[np.where(is_branch, np.clip(feat, 0, len(m["feature_names"]) - 1), len(names) - 1)]
+        value = np.where(is_branch, x[r, np.clip(feat, 0, max(x.shape[1], 1) - 1)] if x.shape[1] else 0.0, np.nan)
+        thr = m["threshold"][t, node]
+        nxt_step = np.minimum(s + 1, steps - 1)
+        went_right = visited[nxt_step, t, r] == 2 * node + 1
+        went = np.where(is_branch, np.where(went_right, "right", "left"), None).astype(object)
+        adj = m["adjustment"][t, node]
+        cols = [batch.column(k).take(pa.array(r)) for k in keep]
+        cols += [pa.array(np.full(len(s), m["model_id"], dtype=np.int32)),
+                 pa.array(m["tree_ids"][t].astype(np.int32)), pa.array(s.astype(np.int32)),
+                 pa.array(node), pa.array(m["size"][t, node]),
+                 pa.array(fname, type=pa.string()),
+                 pa.array(thr, mask=~is_branch), pa.array(value, mask=~is_branch),
+                 pa.array(went, type=pa.string()), pa.array(adj, mask=is_branch)]
+        yield pa.RecordBatch.from_arrays(cols, names=keep + ["model_id", "tree_id", "step", "node_id", "size",
+                                                           "feature_name", "threshold", "value", "went",
+                                                           "adjustment"])

@@ -280,3 +280,20 @@ def test_scoring_guard_agrees_with_model_check(spark, folder):
         else:
             with pytest.raises(SC.FaultyModelError):
                 SC.load_forests(models, nodes, [model_id])
+
+
+def test_chunked_walk_gives_same_scores(spark, sf001):
+    from loupe.operators import walk_kernels as K
+    from loupe.session import read_table
+    models, nodes = read_table(spark, sf001, "forest_models"), read_table(spark, sf001, "forest_nodes")
+    apps = read_table(spark, sf001, "applicants")
+    forests = SC.load_forests(models, nodes)
+    whole = {(r["applicant_id"], r["model_id"]): r["score"] for r in SC.score(apps, forests, ["applicant_id"]).collect()}
+    saved = K.MAX_BLOCK
+    K.MAX_BLOCK = 37
+    try:
+        chunked = {(r["applicant_id"], r["model_id"]): r["score"]
+                   for r in SC.score(apps, forests, ["applicant_id"]).collect()}
+    finally:
+        K.MAX_BLOCK = saved
+    assert chunked == whole

@@ -20,11 +20,10 @@ def forest_fit(spark: SparkSession, data_dir: str, mode: str = "standard", num_t
                sample_size: int = 256, seed: int = SEED) -> DataFrame:
     """Train a forest on applicant features; the node table and model row are written, the nodes returned."""
     apps = read_table(spark, data_dir, "applicants")
-    model = FO.fit_isolation_forest(apps, FEATURES, ["applicant_id"], mode=mode, num_trees=num_trees,
-                                    sample_size=sample_size, seed=seed)
     path = scratch_dir(spark, "forest-model")
-    model.save(path)
-    return spark.read.parquet(f"{path}/nodes").drop("model_id")
+    model = FO.fit_isolation_forest(apps, FEATURES, ["applicant_id"], mode=mode, num_trees=num_trees,
+                                    sample_size=sample_size, seed=seed, path=path)
+    return model.nodes
 
 
 def _header_names(classified: DataFrame) -> list[str]:
@@ -53,8 +52,7 @@ def anomaly_report(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     classified.unpersist()
     rows = spark.read.parquet(f"{run}/features")
     model = FO.fit_isolation_forest(rows, "features", ["file_name", "line_no"], feature_names=names or None,
-                                    mode="compat", num_trees=2, sample_size=256, seed=SEED)
-    model.save(f"{run}/model")
+                                    mode="compat", num_trees=2, sample_size=256, seed=SEED, path=f"{run}/model")
     names = model.feature_names
     wide = first.select("file_name", "line_no", "row_id", "label", "received_at",
                         *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
@@ -91,8 +89,7 @@ def account_anomaly_scores(spark: SparkSession, data_dir: str, num_trees: int =
     account_features(records).write.parquet(f"{run}/features")
     feats = spark.read.parquet(f"{run}/features")
     model = FO.fit_isolation_forest(feats, ACCOUNT_FEATURES, ["account_id"], mode="standard",
-                                    num_trees=num_trees, sample_size=sample_size, seed=seed)
-    model.save(f"{run}/model")
+                                    num_trees=num_trees, sample_size=sample_size, seed=seed, path=f"{run}/model")
     models, nodes = model.saved_tables()
     scored = SC.score(feats, SC.load_forests(models, nodes), ["account_id", *ACCOUNT_FEATURES])
     return scored.select("account_id", "records", "late_share", "max_days_late", "paid_ratio", "score")

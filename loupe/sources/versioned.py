@@ -52,7 +52,7 @@ class VersionedTable:
 
     def current(self) -> DataFrame | None:
         last = self.latest()
-        return self.spark.read.parquet(f"{self.path}/{last['data']}") if last else None
+        return self.spark.read.parquet(f"{self.path}/{last['data']}") if last and last["data"] else None
 
     def side_output(self, name: str) -> DataFrame | None:
         """Union of a side output (for example a quarantine) over all committed versions."""
@@ -64,12 +64,18 @@ class VersionedTable:
     def new_folder(self, prefix: str) -> str:
         return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, table: DataFrame, mark, extras: list[str] | None = None) -> int:
-        """Write ``table`` as the next version, then record the commit with its progress mark."""
+    def commit(self, table: DataFrame | None, mark, extras: list[str] | None = None) -> int:
+        """Write ``table`` as the next version (if given), then record the commit with its progress mark.
+
+        Without a table the commit only records the mark and side outputs, and
+        the current version stays the previous one.
+        """
         last = self.latest()
         version = (last["version"] if last else 0) + 1
-        data = self.new_folder(f"data-{version:06d}")
-        table.write.parquet(f"{self.path}/{data}")
+        data = last["data"] if last and table is None else None
+        if table is not None:
+            data = self.new_folder(f"data-{version:06d}")
+            table.write.parquet(f"{self.path}/{data}")
         row = (version, data, json.dumps(mark), list(extras or []))
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
          .write.json(f"{self.path}/_commits/{self.new_folder(f'v{version:06d}')}"))

@@ -4,8 +4,8 @@ The feed is read in arrival order with a watermark on ``loaded_at``.
 Re-delivered records are identical rows (same payment_id and loaded_at), so
 ``dropDuplicatesWithinWatermark`` removes them while keeping the dedup state
 bounded by the watermark.  Running totals are a stateful aggregation per
-account in update mode; each micro-batch's updates are merged exactly once
-into a versioned table keyed by account.
+account in update mode; each micro-batch appends only its updated accounts to
+an update log, exactly once, and readers keep the latest row per account.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def run_totals(records: DataFrame, run: str) -> None:
                    F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("paid_total"),
                    F.count(F.when(F.col("days_late") > 0, 1)).cast("bigint").alias("late_records"),
                    F.max("loaded_at").alias("last_loaded_at")))
-    merge = upsert_batches(f"{run}/totals", ["account_id"], [])
+    merge = upsert_batches(f"{run}/totals", ["account_id"])
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(merge), f"{run}/checkpoint")
 
 
@@ -47,9 +47,14 @@ ALERT_COLUMNS = ["account_id", "payment_id", "installment_no", "days_late", "loa
 
 
 def alert_batches(state_path: str, min_days: int):
-    """foreachBatch body: first qualifying record per account not alerted before, appended exactly once."""
+    """foreachBatch body: each account's first qualifying record, if it never alerted, appended exactly once.
+
+    Earlier alerts are read to skip accounts that already alerted; only the
+    batch's new alerts are written.
+    """
     def emit(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, state_path)
+        spark = batch.sparkSession
+        table = VersionedTable(spark, state_path)
         mark = table.mark()
         if mark is not None and batch_id <= mark["batch"]:
             return
@@ -57,11 +62,10 @@ def alert_batches(state_path: str, min_days: int):
         first = (late.groupBy("account_id")
                  .agg(F.min(F.struct("loaded_at", "payment_id", "installment_no", "days_late")).alias("_r"))
                  .select("account_id", "_r.payment_id", "_r.installment_no", "_r.days_late", "_r.loaded_at"))
-        previous = table.current()
-        if previous is not None:
-            first = first.join(previous.select("account_id"), "account_id", "left_anti")
-            first = previous.unionByName(first)
-        table.commit(first.select(*ALERT_COLUMNS), {"batch": batch_id})
+        earlier = read_state(spark, state_path)
+        if earlier is not None:
+            first = first.join(earlier.select("account_id"), "account_id", "left_anti")
+        upsert_batches(state_path, ["account_id"])(first.select(*ALERT_COLUMNS), batch_id)
     return emit
 
 

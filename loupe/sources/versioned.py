@@ -61,6 +61,43 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(*[f"{self.path}/{f}" for f in folders])
 
+    def merged(self, keys: list[str], order: list[str]) -> DataFrame | None:
+        """Current table of an update log: the base version plus later update folders, latest row per key."""
+        commits = self.commits()
+        if not commits:
+            return None
+        base = commits[-1]["data"]
+        paths = [f"{self.path}/{base}"] if base else []
+        paths += [f"{self.path}/{e}" for c in commits if c["data"] == base
+                  for e in (c["extras"] or []) if e.startswith("updates/")]
+        if not paths:
+            return None
+        return keep_latest(self.spark.read.parquet(*paths), keys, order)
+
+    def updates_since_base(self) -> int:
+        commits = self.commits()
+        if not commits:
+            return 0
+        base = commits[-1]["data"]
+        return sum(1 for c in commits if c["data"] == base for e in (c["extras"] or []) if e.startswith("updates/"))
+
+    def append_update(self, rows: DataFrame, keys: list[str], order: list[str], mark,
+                      extras: list[str] | None = None, compact_every: int = 8) -> int:
+        """Record one batch of rows for an upsert table keyed by ``keys`` (greatest ``order`` wins).
+
+        The batch (reduced to its latest row per key) is written as an update
+        folder, so a run costs what it carries; every ``compact_every`` updates
+        the merged table is written as a new base so reads stay bounded.
+        """
+        batch = keep_latest(rows, keys, order)
+        if self.updates_since_base() + 1 >= compact_every:
+            previous = self.merged(keys, order)
+            table = batch if previous is None else keep_latest(previous.unionByName(batch), keys, order)
+            return self.commit(table, mark, extras=list(extras or []))
+        folder = self.new_folder("updates/batch")
+        batch.write.parquet(f"{self.path}/{folder}")
+        return self.commit(None, mark, extras=[folder] + list(extras or []))
+
     def new_folder(self, prefix: str) -> str:
         return f"{prefix}-{uuid.uuid4().hex[:12]}"
 

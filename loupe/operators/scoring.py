@@ -270,6 +270,47 @@ def path_lengths_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, kee
     return out
 
 
+def trace_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, keep: list[str],
+                  model_ids=None) -> DataFrame:
+    """Every node each row visits in every tree, root first, with one join per tree level.
+
+    The same rows as :func:`trace` for forests beyond the broadcast bound.
+    """
+    chosen = _select_models(models, model_ids)
+    meta = chosen.select("model_id", "mode", "max_height", "feature_names").collect()
+    node_cols = nodes.select("model_id", "tree_id", F.col("node_id").alias("_node"), "feature", "threshold", "size")
+    parts = []
+    for m in meta:
+        names = list(m["feature_names"])
+        values = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in names])
+        rows = df.select(*keep, values.alias("_x"), F.lit(m["model_id"]).cast("int").alias("model_id"))
+        roots = nodes.where((F.col("model_id") == m["model_id"]) & (F.col("node_id") == 1)) \
+            .select("model_id", "tree_id")
+        state = (rows.join(roots, "model_id").withColumn("_node", F.lit(1).cast("bigint"))
+                 .withColumn("step", F.lit(0)))
+        for _ in range(int(m["max_height"]) + 2):
+            here = state.join(node_cols, ["model_id", "tree_id", "_node"], "left")
+            branch = F.col("feature").isNotNull()
+            value = F.element_at("_x", (F.col("feature") + 1).cast("int"))
+            left = value < F.col("threshold")
+            size = F.coalesce(F.col("size"), F.lit(0)).cast("bigint")
+            parts.append(here.select(
+                *keep, "model_id", F.col("tree_id").cast("int"), F.col("step").cast("int"),
+                F.col("_node").alias("node_id"), size.alias("size"),
+                F.when(branch, F.element_at(F.lit(names), (F.col("feature") + 1).cast("int"))).alias("feature_name"),
+                F.when(branch, F.col("threshold")).alias("threshold"), F.when(branch, value).alias("value"),
+                F.when(branch, F.when(left, "left").otherwise("right")).alias("went"),
+                F.when(~branch, leaf_adjustment(size, m["mode"])).alias("adjustment")))
+            state = here.where(branch).select(
+                *keep, "_x", "model_id", "tree_id",
+                (2 * F.col("_node") + F.when(left, 0).otherwise(1)).alias("_node"),
+                (F.col("step") + 1).alias("step"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def score_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, keep: list[str],
                   model_ids=None) -> DataFrame:
     """Scores from the join walk; rows with a NaN or infinite model feature get NULL scores."""

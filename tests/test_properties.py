@@ -297,3 +297,20 @@ def test_chunked_walk_gives_same_scores(spark, sf001):
     finally:
         K.MAX_BLOCK = saved
     assert chunked == whole
+
+
+def test_join_trace_matches_broadcast_trace(spark, sf001):
+    from loupe.session import read_table
+    models, nodes = read_table(spark, sf001, "forest_models"), read_table(spark, sf001, "forest_nodes")
+    rows = read_table(spark, sf001, "applicants").limit(40)
+    cols = ["applicant_id", "model_id", "tree_id", "step", "node_id", "size", "feature_name", "threshold", "value",
+            "went", "adjustment"]
+    walked = sorted(tuple(r[c] for c in cols) for r in
+                    SC.trace(rows, SC.load_forests(models, nodes, [2, 4]), ["applicant_id"]).select(*cols).collect())
+    joined = sorted(tuple(r[c] for c in cols) for r in
+                    SC.trace_by_join(rows, models, nodes, ["applicant_id"], [2, 4]).select(*cols).collect())
+    assert len(walked) == len(joined)
+    for a, b in zip(walked, joined):
+        assert a[:8] == b[:8] and a[9] == b[9]
+        assert (a[8] is None and b[8] is None) or a[8] == pytest.approx(b[8])
+        assert (a[10] is None and b[10] is None) or a[10] == pytest.approx(b[10])

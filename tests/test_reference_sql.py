@@ -112,3 +112,9 @@ def test_faulty_models_are_refused(spark, odd, case):
 def test_tables_present(sf001, odd):
     for d in (sf001, odd):
         assert os.path.exists(os.path.join(d, "applicants.parquet"))
+
+
+def test_explain_beyond_broadcast_bound(spark, sf001):
+    """Forced past the broadcast bound, explanations come from the join walk and still match."""
+    assert_same(S.forest_explain(spark, sf001, max_nodes=10), sf001, S.FLAGGED_TRACE_SQL,
+                key_cols=["applicant_id", "tree_id", "step"])

@@ -10,7 +10,7 @@ from loupe.operators import forest as FO
 from loupe.operators import scoring as SC
 from loupe.plans.applicants import FEATURES
 from loupe.plans.repayments import distinct_records, repayments
-from loupe.session import read_table, scratch_dir
+from loupe.session import read_spread, read_table, scratch_dir
 from loupe.sources import intake as I
 
 SEED = 1337
@@ -40,7 +40,7 @@ def anomaly_report(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     top-k that exchanges at most k rows per task.
     """
     run = scratch_dir(spark, "anomaly-report")
-    lines = read_table(spark, data_dir, "intake_lines").select("file_name", "line_no", "line", "received_at")
+    lines = read_spread(spark, data_dir, "intake_lines").select("file_name", "line_no", "line", "received_at")
     classified = I.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = I.accepted_rows(classified)
     accepted.select("file_name", "line_no", "row_id", "label", "features").write.parquet(f"{run}/features")

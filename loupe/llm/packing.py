@@ -35,34 +35,29 @@ GROUP = 512
 
 def differencing(sizes: np.ndarray, windows: int) -> np.ndarray:
     """A window for each size, such that the windows' sums are nearly equal."""
-    left, right = [], []
     waiting = []
     for item, size in enumerate(sizes.tolist()):
-        sums, nodes = np.zeros(windows, dtype=np.int64), np.full(windows, -1, dtype=np.int64)
-        sums[0], nodes[0] = size, item
-        waiting.append((-size, item, sums, nodes))
+        sums = np.zeros(windows, dtype=np.int64)
+        sums[-1] = size
+        waiting.append((-size if windows > 1 else 0, item, sums))
     heapq.heapify(waiting)
-    count = len(sizes)
+    merges = []
     while len(waiting) > 1:
-        _, _, sums, nodes = heapq.heappop(waiting)
-        _, _, others, other_nodes = heapq.heappop(waiting)
-        sums, other_nodes = sums + others[::-1], other_nodes[::-1]
-        both = np.flatnonzero((nodes >= 0) & (other_nodes >= 0))
-        joined = np.maximum(nodes, other_nodes)
-        left.append(nodes[both])
-        right.append(other_nodes[both])
-        joined[both] = np.arange(count, count + len(both))
-        count += len(both)
-        order = np.argsort(-sums, kind="stable")
-        sums = sums[order] - sums[order[-1]]
-        heapq.heappush(waiting, (-int(sums[0]), count + len(sizes) * windows + len(left), sums, joined[order]))
-    found = np.full(count, -1, dtype=np.int64)
-    nodes = waiting[0][3]
-    found[nodes[nodes >= 0]] = np.flatnonzero(nodes >= 0)
-    lefts, rights = (np.concatenate([np.empty(0, np.int64), *side]) for side in (left, right))
-    for node in range(len(lefts) - 1, -1, -1):
-        found[lefts[node]] = found[rights[node]] = found[len(sizes) + node]
-    return found[:len(sizes)]
+        _, one, sums = heapq.heappop(waiting)
+        _, other, others = heapq.heappop(waiting)
+        sums = sums + others[::-1]
+        order = sums.argsort(kind="stable")
+        sums = sums[order]
+        merges.append((one, other, order))
+        heapq.heappush(waiting, (int(sums[0] - sums[-1]), len(sizes) + len(merges) - 1, sums))
+    # Undo the merges, last one first: where each part's windows have ended up.
+    places = {waiting[0][1]: np.arange(windows)}
+    for number in range(len(merges) - 1, -1, -1):
+        one, other, order = merges[number]
+        place = np.empty(windows, dtype=np.int64)
+        place[order] = places.pop(len(sizes) + number)
+        places[one], places[other] = place, place[::-1]
+    return np.array([places[item][-1] for item in range(len(sizes))], dtype=np.int64)
 
 
 def share_out(sizes: np.ndarray, length: int) -> np.ndarray:

@@ -82,7 +82,9 @@ class Encoder:
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as an empty text."""
         for row, end, data, offsets in text_blocks(column, _BLOCK):
-            starts = np.unique(np.concatenate([_cuts(data), offsets[:-1][offsets[1:] > offsets[:-1]]]).astype(np.int64))
+            opens = np.zeros(len(data) + 1, dtype=bool)
+            opens[_cuts(data)] = opens[offsets] = True
+            starts = np.flatnonzero(opens[:-1])
             ends = np.append(starts[1:], len(data))[:len(starts)]
             hashes, where, back = np.unique(hash_exact_spans(data, starts, ends), return_index=True, return_inverse=True)
             if len(self.known) + len(hashes) > MOST_PIECES:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from loupe.llm.text_arrays import hash_code_points, text_blocks
+from loupe.llm.text_arrays import distinct, hash_code_points, text_blocks
 
 GRAM = 8
 WINDOW = 40
@@ -39,7 +39,7 @@ def winnow(points: np.ndarray, offsets: np.ndarray, gram: int = GRAM, window: in
     lowest, width = keys, 1
     while width < window:
         step = min(width, window - width)
-        lowest = np.minimum(lowest, np.append(lowest[step:], np.full(step, 2 ** 64 - 1, dtype=np.uint64)))
+        lowest = np.minimum(lowest, np.append(lowest[step:], np.full(min(step, count), 2 ** 64 - 1, dtype=np.uint64)))
         width += step
     sizes = np.diff(first)
     begin = np.repeat(first[:-1], sizes)
@@ -70,7 +70,7 @@ def _fingerprints(column: pa.Array) -> list[np.ndarray]:
 
 def likeness(left: np.ndarray, right: np.ndarray) -> float:
     """Share of the distinct selected hashes of two texts that both have."""
-    left, right = np.unique(left >> np.uint64(32)), np.unique(right >> np.uint64(32))
+    left, right = distinct(left >> np.uint64(32)), distinct(right >> np.uint64(32))
     if not len(left) and not len(right):
         return 1.0
     both = len(np.intersect1d(left, right, assume_unique=True))

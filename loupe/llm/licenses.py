@@ -90,10 +90,10 @@ def _probabilities(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def train(paragraphs: list[str], seed: int = 7, steps: int = 50) -> LicenseModel:
+def train(paragraphs: list[str], seed: int = 7, steps: int = 80) -> LicenseModel:
     """Fit the classifier to variants of the known notices against ``paragraphs``, taken to hold no licence."""
     rng = np.random.default_rng(seed)
-    plain = [text for text in paragraphs if not any(_share(text, notice) >= CONFIRMING_SHARE for notices in NOTICES.values() for notice in notices)]
+    plain = [text for text in paragraphs if max(_similarities(text)) < CONFIRMING_SHARE]
     filler = " ".join(plain[:500]).split() or ["text"]
     texts, classes = list(plain), [NONE] * len(plain)
     for family, notices in enumerate(NOTICES.values()):
@@ -135,9 +135,13 @@ def _pairs(text: str) -> set[tuple[str, str]]:
     return set(zip(words, words[1:], strict=False))
 
 
-def _share(text: str, notice: str) -> float:
-    wanted = _pairs(notice)
-    return len(wanted & _pairs(text)) / len(wanted)
+_NOTICE_PAIRS = [[_pairs(notice) for notice in notices] for notices in NOTICES.values()]
+
+
+def _similarities(text: str) -> list[float]:
+    """For each family, the largest share of a notice's word pairs that the text holds."""
+    held = _pairs(text)
+    return [max(len(wanted & held) / len(wanted) for wanted in notices) for notices in _NOTICE_PAIRS]
 
 
 def fit(docs: DataFrame) -> LicenseModel:
@@ -162,7 +166,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
                     likely = _probabilities(logits[at:at + 1] / shared.value.temperature)[0]
                     family = int(likely[:NONE].argmax())
                     paragraph = data[starts[at]:ends[at]].tobytes().decode()
-                    similarity = max(_share(paragraph, notice) for notice in NOTICES[FAMILIES[family]])
+                    similarity = _similarities(paragraph)[family]
                     confirmed = similarity >= CONFIRMING_SHARE
                     if not confirmed and not {"license", "licensed", "licence", "licenced", "copyright"} & {word for pair in _pairs(paragraph) for word in pair}:
                         continue

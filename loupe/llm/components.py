@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from loupe.session import checkpoint
 
+#: Links that one task handles; few links need few tasks, and shuffles between them.
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every node of ``links`` (a, b) to the smallest node that it is connected with: node, component.
@@ -23,11 +26,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         if found == state or not found[0]:
             break
         state = found
+        tasks = 1 + found[0] // LINKS_PER_TASK
+        pairs = pairs.coalesce(tasks)
         both = pairs.unionAll(pairs.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        smallest = both.groupBy("high").agg(F.min("low").alias("root")).select(F.col("high").alias("low"), F.least("high", "root").alias("root"))
-        large = pairs.join(smallest, "low").select("high", F.col("root").alias("low")).distinct()
-        lowest = large.groupBy("high").agg(F.min("low").alias("root"))
+        smallest = both.groupBy("high").agg(F.min("low").alias("root")).select(F.col("high").alias("low"), F.least("high", "root").alias("root")).coalesce(tasks)
+        large = pairs.join(smallest, "low").select("high", F.col("root").alias("low")).coalesce(tasks).distinct().coalesce(tasks)
+        lowest = large.groupBy("high").agg(F.min("low").alias("root")).coalesce(tasks)
         small = large.join(lowest, "high").where("low <> root").select(F.col("low").alias("high"), F.col("root").alias("low"))
-        pairs = checkpoint(small.unionAll(lowest.select("high", F.col("root").alias("low"))).distinct())
+        pairs = checkpoint(small.unionAll(lowest.select("high", F.col("root").alias("low"))).coalesce(tasks).distinct().coalesce(tasks))
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")) \
         .unionAll(pairs.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 #: One CSV cell: a comma followed by a quoted token or a run of non-comma
 #: characters.  Lines are matched with a comma prepended, so every match is
-#: non-empty (an empty first cell is never skipped by the regex engine).
-CELL_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+#: non-empty (an empty first cell is never skipped by the regex engine).  Text
+#: after a closing quote stays part of the cell.  Possessive quantifiers keep the
+#: engine from recursing, so cells may be of any length.
+QUOTED_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"'
+CELL_PATTERN = rf',((?:{QUOTED_PATTERN})?+[^,]*+)'
 
 #: White space trimmed from cells and ignored in blank lines: space, tab, line feed,
 #: carriage return, vertical tab and form feed.
@@ -23,7 +26,7 @@ WHITESPACE = " \t\n\r\x0b\x0c"
 
 #: Finite-looking decimal number: optional sign, ASCII digits, optional point
 #: and exponent.  (Overflow such as 1e400 is rejected separately.)
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 #: A 64-bit integer written in ASCII digits with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -36,11 +39,12 @@ def trim_space(c: Column) -> Column:
 def unquote(c: Column) -> Column:
     """Remove the quotes of a quoted token and undouble inner quotes.
 
-    A cell taken by ``CELL_PATTERN`` that starts and ends with a quote is a
-    complete quoted token (an unclosed quote never ends the cell with one).
+    White space after the closing quote is dropped; a cell with other text
+    there is left as it is.
     """
-    inner = F.substring(c, F.lit(2), F.length(c) - 2)
-    quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
+    token = F.rtrim(c, F.lit(WHITESPACE))
+    inner = F.substring(token, F.lit(2), F.length(token) - 2)
+    quoted = c.startswith('"') & token.rlike(f"^(?:{QUOTED_PATTERN})$")
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
 
 

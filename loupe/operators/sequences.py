@@ -127,6 +127,18 @@ def adjacent_violations(df: DataFrame, keys: list[str], order: Sequence, value:
                  F.sum("_n").cast("bigint").alias("rows")))
 
 
+def product_of(name: str) -> Column:
+    """Aggregate: product of a column, 0 with a zero factor even where the others overflow, unless one is infinite or NaN."""
+    value = F.col(name)
+    plain = F.bool_and(F.isnan(value) == F.lit(False)) & F.bool_and(F.abs(value) < float("inf"))
+    return F.when(F.bool_or(value == 0) & plain, F.lit(0.0)).otherwise(F.product(name))
+
+
+def _scaled(term: str, by: str) -> Column:
+    """A term times a running product; a zero term stays zero where the product has overflowed."""
+    return F.when(F.col(term) == 0, F.lit(0.0)).otherwise(F.col(term) * F.col(by))
+
+
 def affine_folds(df: DataFrame, keys: list[str], order: Sequence, factor: Column, addend: Column,
                  num_partitions: int | None = None) -> DataFrame:
     """Per key, the recurrence ``b <- b * factor + addend`` from b = 0, run both ways.
@@ -144,15 +156,15 @@ def affine_folds(df: DataFrame, keys: list[str], order: Sequence, factor: Column
     seg = (seg.withColumn("_pre", F.coalesce(F.product("_r").over(up), F.lit(1.0)))
            .withColumn("_suf", F.coalesce(F.product("_r").over(down), F.lit(1.0))))
     segs = (seg.groupBy(SEG, *keys)
-            .agg(F.product("_r").alias("_R"), F.sum(F.col("_c") * F.col("_suf")).alias("_CL"),
-                 F.sum(F.col("_c") * F.col("_pre")).alias("_CR")))
+            .agg(F.product("_r").alias("_R"), F.sum(_scaled("_c", "_suf")).alias("_CL"),
+                 F.sum(_scaled("_c", "_pre")).alias("_CR")))
     after = Window.partitionBy(*keys).orderBy(F.col(SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
     segs = (segs.withColumn("_Rafter", F.coalesce(F.product("_R").over(after), F.lit(1.0)))
             .withColumn("_Rbefore", F.coalesce(F.product("_R").over(before), F.lit(1.0))))
     return (segs.groupBy(*keys)
-            .agg(F.sum(F.col("_CL") * F.col("_Rafter")).alias("fold_left"),
-                 F.sum(F.col("_CR") * F.col("_Rbefore")).alias("fold_right")))
+            .agg(F.sum(_scaled("_CL", "_Rafter")).alias("fold_left"),
+                 F.sum(_scaled("_CR", "_Rbefore")).alias("fold_right")))
 
 
 def running_sum(df: DataFrame, keys: list[str], order: Sequence, value: str, name: str,

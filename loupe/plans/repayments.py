@@ -304,7 +304,7 @@ FROM keys k LEFT JOIN repayments r USING (account_id) GROUP BY ALL"""
 
 def seq_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compounded accrual factor per key (1.0 when none)."""
-    return _per_key(spark, data_dir, F.product("rate_factor"), "growth", 1.0)
+    return _per_key(spark, data_dir, Q.product_of("rate_factor"), "growth", 1.0)
 
 
 SEQ_PRODUCT_SQL = f"""WITH {_KEYS_SQL}

@@ -12,10 +12,10 @@ WS_SQL = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
 INTAKE_CLASSIFIED_CTE = r"""
 split AS (
   SELECT file_name, line_no, line, received_at,
-         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*")?[^,]*)', 1),
            lambda c: trim(
-             CASE WHEN starts_with(c, '"') AND ends_with(c, '"') AND length(c) >= 2
-                  THEN replace(c[2:-2], '""', '"') ELSE c END,
+             CASE WHEN regexp_full_match(c, '"(?:[^"]|"")*"[ \t\n\r\v\f]*')
+                  THEN replace(rtrim(c, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))[2:-2], '""', '"') ELSE c END,
              chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS cells
   FROM intake_lines
 ),

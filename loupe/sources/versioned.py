@@ -37,7 +37,9 @@ class VersionedTable:
         try:
             rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                     .json(f"{self.path}/_commits").collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
 

@@ -1,11 +1,11 @@
 """Streaming jobs over the repayment feed: running totals and late-payment alerts.
 
-The feed is read in arrival order with a watermark on ``loaded_at``.
-Re-delivered records are identical rows (same payment_id and loaded_at), so
-``dropDuplicatesWithinWatermark`` removes them while keeping the dedup state
-bounded by the watermark.  Running totals are a stateful aggregation per
-account in update mode; each micro-batch appends only its updated accounts to
-an update log, exactly once, and readers keep the latest row per account.
+Records may arrive in any order and however late.  The ids of counted payments
+stay in the state store, so a re-delivered record is never counted twice.
+Running totals are a stateful aggregation per account in update mode; each
+micro-batch appends only its updated accounts to an update log, exactly once,
+and readers keep the latest row per account.  Given a ``state_dir``, a job
+continues from what an earlier call left there.
 """
 
 from __future__ import annotations
@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loupe.session import scratch_dir
-from loupe.sources.versioned import VersionedTable
 from loupe.streaming.common import read_state, read_stream, run_to_end, upsert_batches
 
-#: How far behind the newest record a re-delivered copy may still arrive.
-REDELIVERY_WAIT = "7 days"
 
-
-def distinct_feed(records: DataFrame, wait: str = REDELIVERY_WAIT) -> DataFrame:
-    return records.withWatermark("loaded_at", wait).dropDuplicatesWithinWatermark(["payment_id"])
+def distinct_feed(records: DataFrame) -> DataFrame:
+    """Each payment once, whenever its copies arrive."""
+    return records.dropDuplicates(["payment_id"])
 
 
 def run_totals(records: DataFrame, run: str) -> None:
@@ -35,9 +32,9 @@ def run_totals(records: DataFrame, run: str) -> None:
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(merge), f"{run}/checkpoint")
 
 
-def stream_repayment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repayment_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running paid totals per account, each payment_id counted once."""
-    run = scratch_dir(spark, "stream-totals")
+    run = state_dir or scratch_dir(spark, "stream-totals")
     run_totals(read_stream(spark, data_dir, "repayments"), run)
     return read_state(spark, f"{run}/totals").select("account_id", "records", "paid_total", "late_records",
                                                      "last_loaded_at")
@@ -46,37 +43,35 @@ def stream_repayment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 ALERT_COLUMNS = ["account_id", "payment_id", "installment_no", "days_late", "loaded_at"]
 
 
-def alert_batches(state_path: str, min_days: int):
-    """foreachBatch body: each account's first qualifying record, if it never alerted, appended exactly once.
+def alert_batches(state_path: str):
+    """foreachBatch body: each account's first late record of the batch, appended exactly once.
 
-    Earlier alerts are read to skip accounts that already alerted; only the
-    batch's new alerts are written.
+    A batch adds an alert where the account has none yet, or replaces it where
+    an earlier record arrives after a later one.
     """
+    feed_order = F.struct("loaded_at", "payment_id")
+
     def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = VersionedTable(spark, state_path)
-        mark = table.mark()
-        if mark is not None and batch_id <= mark["batch"]:
-            return
-        late = batch.where(F.col("days_late") >= min_days)
-        first = (late.groupBy("account_id")
+        first = (batch.groupBy("account_id")
                  .agg(F.min(F.struct("loaded_at", "payment_id", "installment_no", "days_late")).alias("_r"))
                  .select("account_id", "_r.payment_id", "_r.installment_no", "_r.days_late", "_r.loaded_at"))
-        earlier = read_state(spark, state_path)
-        if earlier is not None:
-            first = first.join(earlier.select("account_id"), "account_id", "left_anti")
+        alerts = read_state(batch.sparkSession, state_path)
+        if alerts is not None:
+            raised = alerts.select("account_id", feed_order.alias("_raised"))
+            first = (first.join(raised, "account_id", "left")
+                     .where(F.col("_raised").isNull() | (feed_order < F.col("_raised"))))
         upsert_batches(state_path, ["account_id"])(first.select(*ALERT_COLUMNS), batch_id)
     return emit
 
 
 def run_alerts(records: DataFrame, run: str, min_days: int = 90) -> None:
-    feed = distinct_feed(records).where(F.col("days_late") >= min_days)
-    run_to_end(feed.writeStream.foreachBatch(alert_batches(f"{run}/alerts", min_days)), f"{run}/checkpoint")
+    late = records.where(F.col("days_late") >= min_days)
+    run_to_end(late.writeStream.foreachBatch(alert_batches(f"{run}/alerts")), f"{run}/checkpoint")
 
 
-def stream_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """One alert per account: its first record 90 or more days late in feed order."""
-    run = scratch_dir(spark, "stream-alerts")
+    run = state_dir or scratch_dir(spark, "stream-alerts")
     run_alerts(read_stream(spark, data_dir, "repayments"), run)
     alerts = read_state(spark, f"{run}/alerts")
     if alerts is None:

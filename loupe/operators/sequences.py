@@ -17,11 +17,19 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from loupe.operators import run_kernels
 from loupe.session import checkpoint
 
+# Ship the batch kernels by value so workers need NumPy and PyArrow only.
+cloudpickle.register_pickle_by_value(run_kernels)
+
 SEG = "_seg"
+EDGE = "_edge"
 MID = "_mid"
 LPOS = "_lpos"
 
@@ -55,21 +63,39 @@ def _prior(keys: list[str]):
     return Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_positions(df: DataFrame, keys: list[str], order: Sequence, num_partitions: int | None = None,
-                   position: str = "position", length: str = "length") -> DataFrame:
-    """Add the 1-based ``position`` of each row within its key and the key's ``length``.
+def _numbered(df: DataFrame, keys: list[str], order: Sequence, num_partitions: int | None,
+              flag: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows numbered within their segment, what earlier segments hold of the keys that cross segment edges).
 
-    Positions inside a segment come from the frozen ``_mid`` ids (no extra
-    shuffle of the rows); a small table of per-(segment, key) counts supplies
-    the offsets of earlier segments.
+    The rows are shuffled once and written once.  Only a segment's first and
+    last key can go on in another segment, so the second table has at most two
+    rows per segment and is safe to broadcast.
     """
-    seg = segment(df, keys, order, num_partitions)
-    counts = seg.groupBy(SEG, *keys).agg(F.count(F.lit(1)).alias("_n"), F.min(MID).alias("_m0"))
-    counts = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(_prior(keys)), F.lit(0)))
-              .withColumn(length, F.sum("_n").over(Window.partitionBy(*keys)).cast("bigint")))
-    out = seg.join(counts.drop("_n"), [SEG, *keys])
-    pos = F.col("_before") + F.col(MID) - F.col("_m0") + 1
-    return out.withColumn(position, pos.cast("bigint")).drop(SEG, MID, "_m0", "_before")
+    sort = [F.col(k) for k in keys] + _sort_cols(order)
+    ranged = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
+    added = [T.StructField(SEG, T.IntegerType()), T.StructField(EDGE, T.IntegerType())]
+    added += [T.StructField(c, T.LongType()) for c in [LPOS, "_len"] + (["_lflag", "_lfirst"] if flag else [])]
+    kernel = run_kernels.number_runs
+    rows = checkpoint(ranged.sortWithinPartitions(*sort).mapInArrow(
+        lambda batches: kernel(batches, keys, flag), T.StructType(df.schema.fields + added)))
+    hit = F.col(flag) == 1 if flag else F.lit(False)
+    ends = (rows.where(F.col(EDGE) != run_kernels.INNER).groupBy(SEG, EDGE, *keys)
+            .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(hit, 1)).alias("_nf"),
+                 F.min(F.when(hit, F.col(LPOS))).alias("_f")))
+    ends = (ends.withColumn("_before", F.coalesce(F.sum("_n").over(_prior(keys)), F.lit(0)))
+            .withColumn("_fbefore", F.coalesce(F.sum("_nf").over(_prior(keys)), F.lit(0))))
+    whole = Window.partitionBy(*keys)
+    return rows, ends.select(SEG, EDGE, "_before", "_fbefore", F.sum("_n").over(whole).alias("_total"),
+                             F.min(F.col("_before") + F.col("_f")).over(whole).alias("_kfirst"))
+
+
+def with_positions(df: DataFrame, keys: list[str], order: Sequence, num_partitions: int | None = None,
+                   position: str = "position", length: str = "length") -> DataFrame:
+    """Add the 1-based ``position`` of each row within its key and the key's ``length``."""
+    rows, ends = _numbered(df, keys, order, num_partitions)
+    return rows.join(F.broadcast(ends), [SEG, EDGE], "left").select(
+        *df.columns, (F.coalesce("_before", F.lit(0)) + F.col(LPOS)).alias(position),
+        F.coalesce("_total", "_len").alias(length))
 
 
 def running_count(df: DataFrame, keys: list[str], order: Sequence, flag: Column, name: str,
@@ -80,23 +106,14 @@ def running_count(df: DataFrame, keys: list[str], order: Sequence, flag: Column,
     With ``first`` set, also the position of the key's first flagged row (NULL when none).
     A NULL flag counts as false.
     """
-    seg = segment(df.withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("int")), keys, order, num_partitions)
-    local = _local_window(keys).rowsBetween(Window.unboundedPreceding, 0)
-    seg = (seg.withColumn(LPOS, F.row_number().over(_local_window(keys)))
-           .withColumn("_lflag", F.sum("_flag").over(local)))
-    segs = seg.groupBy(SEG, *keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("_flag").alias("_nf"),
-                                       F.min(F.when(F.col("_flag") == 1, F.col(LPOS))).alias("_lfirst"))
-    whole = Window.partitionBy(*keys)
-    segs = (segs.withColumn("_before", F.coalesce(F.sum("_n").over(_prior(keys)), F.lit(0)))
-            .withColumn("_fbefore", F.coalesce(F.sum("_nf").over(_prior(keys)), F.lit(0)))
-            .withColumn(length, F.sum("_n").over(whole).cast("bigint"))
-            .withColumn("_kfirst", F.min(F.col("_before") + F.col("_lfirst")).over(whole).cast("bigint")))
-    out = seg.join(segs.drop("_n", "_nf", "_lfirst"), [SEG, *keys])
-    out = (out.withColumn(position, (F.col("_before") + F.col(LPOS)).cast("bigint"))
-           .withColumn(name, (F.col("_fbefore") + F.col("_lflag")).cast("bigint")))
-    if first:
-        out = out.withColumnRenamed("_kfirst", first)
-    return out.drop(SEG, MID, LPOS, "_before", "_fbefore", "_flag", "_lflag", "_kfirst")
+    flagged = df.withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("int"))
+    rows, ends = _numbered(flagged, keys, order, num_partitions, "_flag")
+    first_flagged = F.when(F.col(EDGE) == run_kernels.INNER, F.col("_lfirst")).otherwise(F.col("_kfirst"))
+    return rows.join(F.broadcast(ends), [SEG, EDGE], "left").select(
+        *df.columns, (F.coalesce("_before", F.lit(0)) + F.col(LPOS)).alias(position),
+        F.coalesce("_total", "_len").alias(length),
+        (F.coalesce("_fbefore", F.lit(0)) + F.col("_lflag")).alias(name),
+        *([first_flagged.alias(first)] if first else []))
 
 
 def adjacent_violations(df: DataFrame, keys: list[str], order: Sequence, value: str,

@@ -148,9 +148,9 @@ FROM cnt c LEFT JOIN best b USING (account_id)
 # Sequence operators: each account's rows ordered by (due_date, payment_id).
 # ---------------------------------------------------------------------------
 
-def _seq_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repayments(spark, data_dir).select("account_id", "payment_id", "days_late", "due_date",
-                                              "installment_no", "rate_factor", "amount_due", "amount_paid")
+def _seq_rows(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """The feed with the columns that order a sequence and the ``measures`` a job needs (days late unless given)."""
+    return repayments(spark, data_dir).select("account_id", "payment_id", "due_date", *(measures or ["days_late"]))
 
 
 def all_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +314,7 @@ FROM keys k LEFT JOIN repayments r USING (account_id) GROUP BY ALL"""
 
 def seq_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance recurrence b <- b * rate + due - paid from both ends of each key's sequence."""
-    seq = _seq_rows(spark, data_dir)
+    seq = _seq_rows(spark, data_dir, "rate_factor", "amount_due", "amount_paid")
     folds = Q.affine_folds(seq, ["account_id"], SEQUENCE_ORDER,
                            F.coalesce(F.col("rate_factor"), F.lit(1.0)),
                            F.col("amount_due") - F.coalesce(F.col("amount_paid"), F.lit(0.0)))
@@ -339,7 +339,7 @@ FROM keys k LEFT JOIN folded f USING (account_id)""")
 
 def seq_is_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether installment numbers strictly increase along each key's due-date order."""
-    seq = _seq_rows(spark, data_dir)
+    seq = _seq_rows(spark, data_dir, "installment_no")
     bad = Q.adjacent_violations(seq, ["account_id"], SEQUENCE_ORDER, "installment_no", lambda a, b: a < b)
     return (all_keys(spark, data_dir).join(bad, "account_id", "left")
             .select("account_id", (F.coalesce("violations", F.lit(0)) == 0).alias("ordered")))

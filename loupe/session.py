@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 #: Settings the jobs are written for.  AQE re-plans joins from runtime sizes
 #: (broadcast only when the measured side is small) and splits skewed join
 #: partitions; timestamps are handled in UTC; streaming state (per-account
-#: totals, de-duplication keys) lives in RocksDB so it can exceed memory.
+#: totals, de-duplication keys) lives in RocksDB so it can exceed memory;
+#: checkpointed copies are deleted once no DataFrame uses them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":

@@ -108,6 +108,18 @@ def test_affine_folds_match_sequential_loop(spark, skewed_rows):
         assert got[k]["fold_right"] == pytest.approx(right, rel=1e-9, abs=1e-9)
 
 
+def test_positions_with_null_keys_and_one_shuffle_of_the_rows(spark):
+    """A null key is a key like any other, and only the small edge table joins the written rows."""
+    rows = [(None if i % 3 else i % 7, i, i, None, 1.0, 0.0) for i in range(3000)]
+    df = Q.with_positions(_df(spark, rows), ["k"], ["t"], num_partitions=7)
+    want = {}
+    for r in rows:
+        want.setdefault(r[0], []).append(r[2])
+    got = {r["id"]: (r["position"], r["length"]) for r in df.collect()}
+    assert got == {i: (n, len(ids)) for ids in want.values() for n, i in enumerate(ids, 1)}
+    assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fold_example(spark):
     """b <- x - 2b from 0 over [1..5]: 9 from the left, 57 from the right."""
     rows = [(1, i, i, None, -2.0, float(i)) for i in range(1, 6)]

@@ -69,8 +69,13 @@ def _select_models(models: DataFrame, model_ids) -> DataFrame:
 
 
 def check_models(models: DataFrame, nodes: DataFrame, model_ids=None) -> None:
-    """Refuse models that fail validation (raises :class:`FaultyModelError`)."""
-    load_forests(models, nodes, model_ids, validate=True)
+    """Refuse models of any size that fail validation (raises :class:`FaultyModelError`)."""
+    chosen = _select_models(models, model_ids)
+    mine = nodes.join(chosen.select("model_id"), "model_id", "left_semi")
+    checked = model_tables.model_check(chosen, mine)
+    bad = sorted(r["model_id"] for r in checked.where(~F.coalesce("ok", F.lit(False))).select("model_id").collect())
+    if bad:
+        raise FaultyModelError(f"models {bad} fail validation; refusing to score with them")
 
 
 def node_bound(num_trees: int, max_height: int) -> int:
@@ -230,6 +235,7 @@ def path_lengths_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, kee
     model_id against the roots), then each level joins the current position to
     the node table on (model_id, tree_id, node_id).
     """
+    check_models(models, nodes, model_ids)
     chosen = _select_models(models, model_ids)
     meta = chosen.select("model_id", "mode", "max_height", "feature_names").collect()
     node_cols = nodes.select("model_id", "tree_id", "node_id", "feature", "threshold", "size")
@@ -269,6 +275,7 @@ def trace_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, keep: list
 
     The same rows as :func:`trace` for forests beyond the broadcast bound.
     """
+    check_models(models, nodes, model_ids)
     chosen = _select_models(models, model_ids)
     meta = chosen.select("model_id", "mode", "max_height", "feature_names").collect()
     node_cols = nodes.select("model_id", "tree_id", F.col("node_id").alias("_node"), "feature", "threshold", "size")

@@ -25,12 +25,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "loupe", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "loupe", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings.
+
+    Without ``shuffle_partitions`` a local session uses 8 and a cluster keeps its own setting.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})

@@ -244,6 +244,18 @@ def test_join_walk_matches_broadcast_walk(spark, sf001):
     assert set(b) <= set(a)
 
 
+def test_faulty_model_is_refused_at_any_size(spark, sf001):
+    from loupe.session import read_table
+    models, nodes = read_table(spark, sf001, "forest_models"), read_table(spark, sf001, "forest_nodes")
+    broken = nodes.where("NOT (model_id = 2 AND tree_id = 1 AND node_id = 2)")
+    apps = read_table(spark, sf001, "applicants").limit(20)
+    for bound in (10, SC.MAX_BROADCAST_NODES):
+        with pytest.raises(SC.FaultyModelError):
+            SC.score_auto(apps, models, broken, ["applicant_id"], [2], max_nodes=bound)
+    with pytest.raises(SC.FaultyModelError):
+        SC.trace_by_join(apps, models, broken, ["applicant_id"], [2])
+
+
 def test_join_walk_beyond_broadcast_bound(spark, sf001):
     """Past the broadcast bound the automatic path joins level by level and keeps non-finite rows as NULL."""
     from loupe.session import read_table

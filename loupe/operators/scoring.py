@@ -1,39 +1,37 @@
 """Scoring rows with isolation-forest models.
 
-Two physical strategies compute the same result:
-
-* **Broadcast walk** (default).  A model is at most ``trees x (2^(h+1) - 1)``
-  nodes whatever the size of the data, so its node table is checked against
-  ``max_broadcast_nodes``, turned into dense arrays once on the driver and
-  broadcast.  Each task then walks its Arrow batches through all trees with
-  NumPy (``mapInArrow``): no shuffle, one pass over the data.
-* **Join walk** (beyond the size bound).  Rows are paired with their trees and
-  moved one level per equi-join against the node table, so nothing has to
-  fit in memory; Spark picks the join strategy from runtime sizes.
-
-Models must pass :func:`loupe.operators.model_tables.model_check` before they
-are used; a faulty model is refused.
+Models must pass :func:`loupe.operators.model_tables.model_check`; a faulty one is
+refused.  The nodes of a valid model become dense arrays, which are broadcast, and each
+task walks its Arrow batches through all trees with NumPy (``mapInArrow``): one pass over
+the data and no shuffle.
+
+A forest of any size is scored this way.  Its trees are split into groups of at most
+about ``GROUP_NODES`` nodes, so neither the driver nor a task holds more than one group.
+With several groups, every group gives the path lengths of its own trees, and these are
+brought together by row.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loupe.functions.costs import leaf_adjustment, leaf_adjustment_np, normaliser
+from loupe.functions.costs import leaf_adjustment_np, normaliser
 from loupe.operators import model_tables, walk_kernels
+from loupe.session import checkpoint
 
 # Ship the batch kernels by value so workers need NumPy and PyArrow only.
 cloudpickle.register_pickle_by_value(walk_kernels)
 
-#: Largest total node count that is broadcast; larger forests use the join walk.
-MAX_BROADCAST_NODES = 2_000_000
+#: Nodes that are collected and broadcast together.
+GROUP_NODES = 2_000_000
 
 
 class FaultyModelError(ValueError):
@@ -42,18 +40,14 @@ class FaultyModelError(ValueError):
 
 @dataclass
 class ForestSet:
-    """Saved models loaded as broadcastable arrays."""
+    """Saved models: their settings, and their trees as broadcast groups of arrays."""
 
     models: list[dict]
+    groups: list[Broadcast]
 
     @property
     def feature_columns(self) -> list[str]:
-        cols: list[str] = []
-        for m in self.models:
-            for c in m["feature_names"]:
-                if c not in cols:
-                    cols.append(c)
-        return cols
+        return list(dict.fromkeys(c for m in self.models for c in m["feature_names"]))
 
     def model(self, model_id: int) -> dict:
         for m in self.models:
@@ -62,287 +56,117 @@ class ForestSet:
         raise KeyError(model_id)
 
 
-def _select_models(models: DataFrame, model_ids) -> DataFrame:
-    if model_ids is None:
-        return models
-    return models.where(F.col("model_id").isin([int(i) for i in model_ids]))
-
-
-def check_models(models: DataFrame, nodes: DataFrame, model_ids=None) -> None:
-    """Refuse models of any size that fail validation (raises :class:`FaultyModelError`)."""
-    chosen = _select_models(models, model_ids)
-    mine = nodes.join(chosen.select("model_id"), "model_id", "left_semi")
-    checked = model_tables.model_check(chosen, mine)
-    bad = sorted(r["model_id"] for r in checked.where(~F.coalesce("ok", F.lit(False))).select("model_id").collect())
-    if bad:
-        raise FaultyModelError(f"models {bad} fail validation; refusing to score with them")
-
-
-def node_bound(num_trees: int, max_height: int) -> int:
-    """Most nodes a valid model can hold: trees x (2^(h+1) - 1)."""
-    return int(num_trees) * (2 ** (int(max_height) + 1) - 1)
+def check_models(models: DataFrame, nodes: DataFrame) -> None:
+    """Refuse models that fail validation or hold more nodes than their settings allow (:class:`FaultyModelError`)."""
+    most = F.col("num_trees") * (F.pow(F.lit(2.0), F.col("max_height") + 1) - 1)
+    checked = model_tables.model_check(models, nodes).join(models.select("model_id", most.alias("most")), "model_id")
+    bad = checked.where(~F.coalesce(F.col("ok") & (F.col("nodes") <= F.col("most")), F.lit(False)))
+    ids = sorted(r["model_id"] for r in bad.select("model_id").distinct().collect())
+    if ids:
+        raise FaultyModelError(f"models {ids} fail validation; refusing to score with them")
 
 
-def faulty_nodes(meta, rows) -> tuple[int, int]:
-    """(faulty node count, trees found) of one model's collected node rows.
-
-    The same rules as :func:`loupe.operators.model_tables.model_check`, applied
-    to a model already on the driver (its size is bounded before collection).
-    """
-    by = {(r["tree_id"], r["node_id"]): r for r in rows}
-    n_features = len(meta["feature_names"])
-    faulty = 0
-    for (t, n), r in by.items():
-        parent = by.get((t, r["parent_id"])) if r["parent_id"] is not None else None
-        bad = False
-        if n != 1:
-            bad |= r["parent_id"] is None or r["parent_id"] != n // 2 or parent is None
-            bad |= parent is not None and r["depth"] != parent["depth"] + 1
-        else:
-            bad |= r["parent_id"] is not None or r["depth"] != 0
-        bad |= r["depth"] > meta["max_height"]
-        if r["feature"] is not None:
-            left, right = by.get((t, 2 * n)), by.get((t, 2 * n + 1))
-            thr, lo, hi = r["threshold"], r["lo"], r["hi"]
-            bad |= left is None or right is None
-            bad |= thr is None or lo is None or hi is None or not (lo <= thr <= hi)
-            bad |= not (0 <= r["feature"] < n_features)
-            bad |= left is not None and right is not None and left["size"] + right["size"] != r["size"]
-        faulty += int(bad)
-    return faulty, len({t for t, _ in by})
-
-
-def load_forests(models: DataFrame, nodes: DataFrame, model_ids=None, validate: bool = True,
-                 max_nodes: int = MAX_BROADCAST_NODES) -> ForestSet:
-    """Load saved models into dense arrays after checking their size and validating them.
-
-    The node count allowed by the models' own settings is checked against
-    ``max_nodes`` before anything is collected (:class:`OverflowError` sends
-    callers to the join walk), and no more than that many rows are collected.
-    """
-    chosen = _select_models(models, model_ids)
-    meta = chosen.select("model_id", "mode", "num_trees", "sample_size", "max_height", "n_train",
-                         "feature_names").collect()
+def load_forests(models: DataFrame, nodes: DataFrame, model_ids=None, group_nodes: int = GROUP_NODES) -> ForestSet:
+    """Validate saved models (all when ``model_ids`` is None) and broadcast their trees group by group."""
     if model_ids is not None:
-        missing = set(int(i) for i in model_ids) - {m["model_id"] for m in meta}
-        if missing:
-            raise KeyError(f"no saved model with id {sorted(missing)}")
-    bound = sum(node_bound(m["num_trees"], m["max_height"]) for m in meta)
-    if bound > max_nodes:
-        raise OverflowError(f"models may hold {bound} nodes, above the broadcast bound of {max_nodes}; "
-                            "use the join walk")
-    picked = nodes.join(chosen.select("model_id"), "model_id", "left_semi")
-    rows = picked.select("model_id", "tree_id", "node_id", "parent_id", "depth", "size", "feature", "threshold",
-                         "lo", "hi").limit(bound + 1).collect()
-    out, bad = [], []
-    for m in sorted(meta, key=lambda r: r["model_id"]):
-        mine = [r for r in rows if r["model_id"] == m["model_id"]]
-        if validate:
-            faulty, trees_found = faulty_nodes(m, mine)
-            if faulty or trees_found != m["num_trees"] or len(mine) > node_bound(m["num_trees"], m["max_height"]):
-                bad.append(m["model_id"])
-                continue
-        out.append(_arrays(m, mine))
-    if bad:
-        raise FaultyModelError(f"models {sorted(bad)} fail validation; refusing to score with them")
-    return ForestSet(out)
-
-
-def _arrays(m, mine) -> dict:
-    tree_ids = np.array(sorted({r["tree_id"] for r in mine}), dtype=np.int64)
-    t_index = {t: i for i, t in enumerate(tree_ids)}
-    max_node = max((r["node_id"] for r in mine), default=1)
-    width = 2 * max_node + 2
-    feature = np.full((len(tree_ids), width), -1, dtype=np.int64)
-    threshold = np.zeros((len(tree_ids), width))
-    size = np.zeros((len(tree_ids), width), dtype=np.int64)
-    for r in mine:
-        t = t_index[r["tree_id"]]
-        size[t, r["node_id"]] = r["size"]
-        if r["feature"] is not None:
-            feature[t, r["node_id"]] = r["feature"]
-            threshold[t, r["node_id"]] = r["threshold"] if r["threshold"] is not None else np.nan
+        wanted = [int(i) for i in model_ids]
+        models = models.where(F.col("model_id").isin(wanted))
+        nodes = nodes.where(F.col("model_id").isin(wanted))
+    settings = [_settings(m) for m in models.orderBy("model_id").select(
+        "model_id", "mode", "num_trees", "sample_size", "max_height", "n_train", "feature_names").collect()]
+    missing = set(wanted if model_ids is not None else []) - {m["model_id"] for m in settings}
+    if missing:
+        raise KeyError(f"no saved model with id {sorted(missing)}")
+    check_models(models, nodes)
+    most = sum(m["num_trees"] * (2 ** (m["max_height"] + 1) - 1) for m in settings)
+    count = max(1, math.ceil(most / group_nodes))
+    picked = nodes.select("model_id", "tree_id", "node_id", "size", F.coalesce("feature", F.lit(-1)).alias("feature"),
+                          F.coalesce("threshold", F.lit(0.0)).alias("threshold"))
+    context = nodes.sparkSession.sparkContext
+    groups = []
+    for group in range(count):
+        table = picked.where(F.pmod("tree_id", F.lit(count)) == group).toArrow()
+        columns = {name: table[name].to_numpy() for name in table.column_names}
+        trees = []
+        for m in settings:
+            mine = columns["model_id"] == m["model_id"]
+            if mine.any():
+                trees.append(m | _arrays(m, {name: values[mine] for name, values in columns.items()}))
+        groups.append(context.broadcast(trees))
+    return ForestSet(settings, groups)
+
+
+def _settings(m) -> dict:
     return {
-        "model_id": int(m["model_id"]), "mode": m["mode"],
+        "model_id": int(m["model_id"]), "mode": m["mode"], "num_trees": int(m["num_trees"]),
+        "max_height": int(m["max_height"]),
         "feature_names": list(m["feature_names"]), "columns": [f"_f_{c}" for c in m["feature_names"]],
         "normaliser": normaliser(m["mode"], int(m["n_train"]), int(m["sample_size"])),
-        "tree_ids": tree_ids, "feature": feature, "threshold": threshold, "size": size,
-        "adjustment": leaf_adjustment_np(size, m["mode"]),
-        "max_steps": int(max(m["max_height"], int(math.log2(width))) + 1),
     }
 
 
-def _inputs(df: DataFrame, forests: ForestSet, keep: list[str]) -> DataFrame:
+def _arrays(m: dict, nodes: dict[str, np.ndarray]) -> dict:
+    """One row for each tree and one column for each node id; -1 as feature marks leaves and absent nodes."""
+    tree_ids, tree = np.unique(nodes["tree_id"], return_inverse=True)
+    width = 2 * int(nodes["node_id"].max()) + 2
+    feature = np.full((len(tree_ids), width), -1, dtype=np.int64)
+    threshold = np.zeros((len(tree_ids), width))
+    size = np.zeros((len(tree_ids), width), dtype=np.int64)
+    for array, name in ((feature, "feature"), (threshold, "threshold"), (size, "size")):
+        array[tree, nodes["node_id"]] = nodes[name]
+    return {"tree_ids": tree_ids.astype(np.int64), "feature": feature, "threshold": threshold, "size": size,
+            "adjustment": leaf_adjustment_np(size, m["mode"]),
+            "max_steps": int(max(m["max_height"], int(math.log2(width))) + 1)}
+
+
+def _inputs(df: DataFrame, forests: ForestSet, keep: list[str], model_column: str | None = None) -> DataFrame:
     """Keep columns plus every model feature as double, NULL as -1.0."""
     feats = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"_f_{c}") for c in forests.feature_columns]
-    return df.select(*[F.col(k) for k in keep], *feats)
+    own = [F.col(model_column).cast("int").alias(walk_kernels.OWN_MODEL)] if model_column else []
+    return df.select(*[F.col(k) for k in keep], *feats, *own)
+
+
+def _walk(inputs: DataFrame, forests: ForestSet, kernel, keep: list[str], columns: str) -> DataFrame:
+    """The kernel's rows from every group of trees: keep columns, then ``columns``."""
+    schema = T.StructType([inputs.schema[k] for k in keep] + T.StructType.fromDDL(columns).fields)
 
+    def one(group: Broadcast) -> DataFrame:
+        return inputs.mapInArrow(lambda batches: kernel(batches, group.value, keep), schema)
 
-def _keep_fields(df: DataFrame, keep: list[str]) -> list[T.StructField]:
-    return [df.schema[k] for k in keep]
+    return reduce(DataFrame.unionAll, [one(group) for group in forests.groups])
 
 
-def score(df: DataFrame, forests: ForestSet, keep: list[str]) -> DataFrame:
+def score(df: DataFrame, forests: ForestSet, keep: list[str], model_column: str | None = None) -> DataFrame:
     """One row per input row and model: keep columns, model_id, mean_path, score.
 
-    Rows with a NaN or infinite model feature get NULL mean_path and score.
+    Rows with a NaN or infinite model feature get NULL mean_path and score.  With
+    ``model_column``, a row is scored by the model whose id it holds there, and by no other.
     """
-    spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(forests.models)
-    inputs = _inputs(df, forests, keep)
-    schema = T.StructType(_keep_fields(df, keep) + [
-        T.StructField("model_id", T.IntegerType()), T.StructField("mean_path", T.DoubleType()),
-        T.StructField("score", T.DoubleType())])
-    kernel = walk_kernels.score_batches
-    return inputs.mapInArrow(lambda it: kernel(it, bc.value, keep), schema)
+    inputs = _inputs(df, forests, keep, model_column)
+    if len(forests.groups) == 1:
+        return _walk(inputs, forests, walk_kernels.score_batches, keep, "model_id int, mean_path double, score double")
+    # The row numbers must not change between the groups' passes.
+    rows = checkpoint(inputs.withColumn("_row", F.monotonically_increasing_id()))
+    paths = _walk(rows, forests, walk_kernels.path_list_batches, ["_row", *keep], "model_id int, paths array<double>")
+    whole = paths.groupBy("_row", "model_id").agg(*[F.first(k).alias(k) for k in keep],
+                                                  F.array_sort(F.flatten(F.collect_list("paths"))).alias("_paths"))
+    mean = F.aggregate("_paths", F.lit(0.0), lambda total, path: total + path) / F.size("_paths")
+    scale = F.element_at(F.create_map(*[F.lit(v) for m in forests.models for v in (m["model_id"], m["normaliser"])]),
+                         F.col("model_id"))
+    return whole.withColumn("_mean", mean).withColumn("mean_path", F.when(~F.isnan("_mean"), F.col("_mean"))).select(
+        *keep, "model_id", "mean_path",
+        F.when(F.col("mean_path").isNull() | (scale > 0), F.pow(F.lit(2.0), -F.col("mean_path") / F.nullif(scale, F.lit(0.0))))
+        .otherwise(F.lit(float("nan"))).alias("score"))
 
 
 def path_lengths(df: DataFrame, forests: ForestSet, keep: list[str]) -> DataFrame:
     """One row per input row and tree: leaf_id, moves and path (rows with non-finite features left out)."""
-    spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(forests.models)
-    schema = T.StructType(_keep_fields(df, keep) + [
-        T.StructField("model_id", T.IntegerType()), T.StructField("tree_id", T.IntegerType()),
-        T.StructField("leaf_id", T.LongType()), T.StructField("moves", T.IntegerType()),
-        T.StructField("path", T.DoubleType())])
-    kernel = walk_kernels.path_batches
-    return _inputs(df, forests, keep).mapInArrow(lambda it: kernel(it, bc.value, keep), schema)
+    return _walk(_inputs(df, forests, keep), forests, walk_kernels.path_batches, keep,
+                 "model_id int, tree_id int, leaf_id long, moves int, path double")
 
 
 def trace(df: DataFrame, forests: ForestSet, keep: list[str]) -> DataFrame:
     """Every node each row visits in every tree, root first (for explaining scores)."""
-    spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(forests.models)
-    schema = T.StructType(_keep_fields(df, keep) + [
-        T.StructField("model_id", T.IntegerType()), T.StructField("tree_id", T.IntegerType()),
-        T.StructField("step", T.IntegerType()), T.StructField("node_id", T.LongType()),
-        T.StructField("size", T.LongType()), T.StructField("feature_name", T.StringType()),
-        T.StructField("threshold", T.DoubleType()), T.StructField("value", T.DoubleType()),
-        T.StructField("went", T.StringType()), T.StructField("adjustment", T.DoubleType())])
-    kernel = walk_kernels.trace_batches
-    return _inputs(df, forests, keep).mapInArrow(lambda it: kernel(it, bc.value, keep), schema)
-
-
-# ---------------------------------------------------------------------------
-# Join walk: the same routing as relational joins, for forests of any size.
-# ---------------------------------------------------------------------------
-
-def path_lengths_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, keep: list[str],
-                         model_ids=None) -> DataFrame:
-    """Per (row, model, tree): leaf_id, moves and path, computed with one join per tree level.
-
-    Rows are paired with the root of each of their model's trees (a join on
-    model_id against the roots), then each level joins the current position to
-    the node table on (model_id, tree_id, node_id).
-    """
-    check_models(models, nodes, model_ids)
-    chosen = _select_models(models, model_ids)
-    meta = chosen.select("model_id", "mode", "max_height", "feature_names").collect()
-    node_cols = nodes.select("model_id", "tree_id", "node_id", "feature", "threshold", "size")
-    parts = []
-    for m in meta:
-        names = list(m["feature_names"])
-        values = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in names])
-        rows = df.select(*keep, values.alias("_x"), F.lit(m["model_id"]).cast("int").alias("model_id"))
-        rows = rows.where(F.forall("_x", lambda v: ~F.isnan(v) & (F.abs(v) != float("inf"))))
-        roots = nodes.where((F.col("model_id") == m["model_id"]) & (F.col("node_id") == 1)) \
-            .select("model_id", "tree_id")
-        state = rows.join(roots, "model_id").withColumn("_node", F.lit(1).cast("bigint")) \
-            .withColumn("moves", F.lit(0))
-        for _ in range(int(m["max_height"]) + 1):
-            here = node_cols.withColumnRenamed("node_id", "_node")
-            state = state.join(here, ["model_id", "tree_id", "_node"], "left")
-            active = F.col("feature").isNotNull()
-            value = F.element_at("_x", (F.col("feature") + 1).cast("int"))
-            nxt = 2 * F.col("_node") + F.when(value < F.col("threshold"), 0).otherwise(1)
-            state = state.select(*keep, "_x", "model_id", "tree_id",
-                                 F.when(active, nxt).otherwise(F.col("_node")).alias("_node"),
-                                 (F.col("moves") + F.when(active, 1).otherwise(0)).alias("moves"))
-        leaf = node_cols.select("model_id", "tree_id", F.col("node_id").alias("_node"), "size")
-        done = state.join(leaf, ["model_id", "tree_id", "_node"], "left")
-        adj = leaf_adjustment(F.coalesce(F.col("size"), F.lit(0)), m["mode"])
-        parts.append(done.select(*keep, "model_id", "tree_id", F.col("_node").alias("leaf_id"),
-                                 F.col("moves").cast("int").alias("moves"), (F.col("moves") + adj).alias("path")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def trace_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, keep: list[str],
-                  model_ids=None) -> DataFrame:
-    """Every node each row visits in every tree, root first, with one join per tree level.
-
-    The same rows as :func:`trace` for forests beyond the broadcast bound.
-    """
-    check_models(models, nodes, model_ids)
-    chosen = _select_models(models, model_ids)
-    meta = chosen.select("model_id", "mode", "max_height", "feature_names").collect()
-    node_cols = nodes.select("model_id", "tree_id", F.col("node_id").alias("_node"), "feature", "threshold", "size")
-    parts = []
-    for m in meta:
-        names = list(m["feature_names"])
-        values = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in names])
-        rows = df.select(*keep, values.alias("_x"), F.lit(m["model_id"]).cast("int").alias("model_id"))
-        roots = nodes.where((F.col("model_id") == m["model_id"]) & (F.col("node_id") == 1)) \
-            .select("model_id", "tree_id")
-        state = (rows.join(roots, "model_id").withColumn("_node", F.lit(1).cast("bigint"))
-                 .withColumn("step", F.lit(0)))
-        for _ in range(int(m["max_height"]) + 2):
-            here = state.join(node_cols, ["model_id", "tree_id", "_node"], "left")
-            branch = F.col("feature").isNotNull()
-            value = F.element_at("_x", (F.col("feature") + 1).cast("int"))
-            left = value < F.col("threshold")
-            size = F.coalesce(F.col("size"), F.lit(0)).cast("bigint")
-            parts.append(here.select(
-                *keep, "model_id", F.col("tree_id").cast("int"), F.col("step").cast("int"),
-                F.col("_node").alias("node_id"), size.alias("size"),
-                F.when(branch, F.element_at(F.lit(names), (F.col("feature") + 1).cast("int"))).alias("feature_name"),
-                F.when(branch, F.col("threshold")).alias("threshold"), F.when(branch, value).alias("value"),
-                F.when(branch, F.when(left, "left").otherwise("right")).alias("went"),
-                F.when(~branch, leaf_adjustment(size, m["mode"])).alias("adjustment")))
-            state = here.where(branch).select(
-                *keep, "_x", "model_id", "tree_id",
-                (2 * F.col("_node") + F.when(left, 0).otherwise(1)).alias("_node"),
-                (F.col("step") + 1).alias("step"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def score_by_join(df: DataFrame, models: DataFrame, nodes: DataFrame, keep: list[str],
-                  model_ids=None) -> DataFrame:
-    """Scores from the join walk; rows with a NaN or infinite model feature get NULL scores."""
-    per_tree = path_lengths_by_join(df, models, nodes, keep, model_ids)
-    chosen = _select_models(models, model_ids)
-    paths = F.array_sort(F.collect_list("path"))
-    ordered_sum = F.aggregate(paths, F.lit(0.0), lambda acc, x: acc + x)
-    means = per_tree.groupBy(*keep, "model_id").agg((ordered_sum / F.size(paths)).alias("mean_path"))
-    norm = chosen.select("model_id", "mode", "n_train", "sample_size")
-    c = leaf_adjustment(F.when(F.col("mode") == "compat", F.col("n_train"))
-                        .otherwise(F.least("sample_size", "n_train")), F.col("mode"))
-    scored = means.join(norm, "model_id").select(*keep, "model_id", "mean_path",
-                                                 F.pow(F.lit(2.0), -F.col("mean_path") / c).alias("score"))
-    unscored = []
-    for m in chosen.select("model_id", "feature_names").collect():
-        values = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in m["feature_names"]]
-        bad = F.lit(False)
-        for v in values:
-            bad = bad | F.isnan(v) | (F.abs(v) == float("inf"))
-        unscored.append(df.where(bad).select(*keep, F.lit(m["model_id"]).cast("int").alias("model_id"),
-                                             F.lit(None).cast("double").alias("mean_path"),
-                                             F.lit(None).cast("double").alias("score")))
-    for u in unscored:
-        scored = scored.unionByName(u)
-    return scored
-
-
-def score_auto(df: DataFrame, models: DataFrame, nodes: DataFrame, keep: list[str], model_ids=None,
-               max_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
-    """Score with the broadcast walk when the forests fit the bound, else with the join walk."""
-    try:
-        forests = load_forests(models, nodes, model_ids, max_nodes=max_nodes)
-    except OverflowError:
-        return score_by_join(df, models, nodes, keep, model_ids)
-    return score(df, forests, keep)
+    return _walk(_inputs(df, forests, keep), forests, walk_kernels.trace_batches, keep,
+                 "model_id int, tree_id int, step int, node_id long, size long, feature_name string, "
+                 "threshold double, value double, went string, adjustment double")

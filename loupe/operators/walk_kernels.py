@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def feature_matrix(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
@@ -57,13 +58,16 @@ def walk(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, max_steps: i
     return node, moves, (np.stack(visited) if record else None)
 
 
-#: Largest trees x rows block walked at once, bounding worker memory for big forests.
+#: Most array cells (trees x rows, or trees x rows x steps) handled at once, whatever the forest's size.
 MAX_BLOCK = 2_000_000
 
+#: Batch column with the id of the only model that scores a row.
+OWN_MODEL = "_own_model"
 
-def row_chunks(batch: pa.RecordBatch, trees: int):
-    """Slices of ``batch`` whose trees x rows block stays within ``MAX_BLOCK``."""
-    step = max(1, MAX_BLOCK // max(trees, 1))
+
+def row_chunks(batch: pa.RecordBatch, cells: int):
+    """Slices of ``batch`` that stay within ``MAX_BLOCK`` at ``cells`` array cells a row."""
+    step = max(1, MAX_BLOCK // max(cells, 1))
     for start in range(0, batch.num_rows, step):
         yield batch.slice(start, step)
 
@@ -81,11 +85,14 @@ def finite_rows(x: np.ndarray) -> np.ndarray:
     return np.isfinite(x).all(axis=1) if x.shape[1] else np.ones(x.shape[0], dtype=bool)
 
 
-def blocks(batches, models: list[dict]):
-    """(model, rows) pairs: every non-empty batch for every model, cut by ``row_chunks``."""
+def blocks(batches, models: list[dict], steps: bool = False):
+    """(model, rows) pairs: every non-empty batch for every model that scores it, cut by ``row_chunks``."""
     for whole in batches:
         for m in models:
-            for batch in row_chunks(whole, len(m["tree_ids"])):
+            mine = whole
+            if OWN_MODEL in whole.schema.names:
+                mine = whole.filter(pc.equal(whole[OWN_MODEL], m["model_id"]))
+            for batch in row_chunks(mine, len(m["tree_ids"]) * (m["max_steps"] + 1 if steps else 1)):
                 if batch.num_rows:
                     yield m, batch
 
@@ -107,6 +114,20 @@ def score_batches(batches, models: list[dict], keep: list[str]):
         yield pa.RecordBatch.from_arrays(cols, names=keep + ["model_id", "mean_path", "score"])
 
 
+def path_list_batches(batches, models: list[dict], keep: list[str]):
+    """mapInArrow body: one row per input row and model with the path lengths of these trees (NaN for non-finite features)."""
+    for m, batch in blocks(batches, models):
+        x = feature_matrix(batch, m["columns"])
+        leaf, moves, _ = walk(x, m["feature"], m["threshold"], m["max_steps"])
+        trees, n = leaf.shape
+        path = moves + m["adjustment"][np.arange(trees)[:, None], leaf]
+        path[:, ~finite_rows(x)] = np.nan
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * trees), pa.array(path.T.ravel()))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(k) for k in keep] + [pa.array(np.full(n, m["model_id"], dtype=np.int32)), lists],
+            names=keep + ["model_id", "paths"])
+
+
 def path_batches(batches, models: list[dict], keep: list[str]):
     """mapInArrow body: one row per input row and tree (leaf reached, branch moves, path length).
 
@@ -133,7 +154,7 @@ def path_batches(batches, models: list[dict], keep: list[str]):
 
 def trace_batches(batches, models: list[dict], keep: list[str]):
     """mapInArrow body: every node visited by every row in every tree, root first."""
-    for m, batch in blocks(batches, models):
+    for m, batch in blocks(batches, models, steps=True):
         x = feature_matrix(batch, m["columns"])
         _, moves, visited = walk(x, m["feature"], m["threshold"], m["max_steps"], record=True)
         steps, trees, n = visited.shape

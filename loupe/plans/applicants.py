@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loupe.functions.dates import utc_month
 from loupe.operators import cleaning as CL
 from loupe.operators import sampling as S
-from loupe.session import read_table, scratch_dir
+from loupe.operators import sequences as Q
+from loupe.session import checkpoint, read_table, scratch_dir
 from loupe.sources.sql_text import WS_SQL
 
 #: The applicant feature columns, in the order of the intake file header.
@@ -179,3 +181,57 @@ QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1/25/50/75/99% quantiles of each applicant feature."""
     return CL.approx_quantiles(applicants(spark, data_dir), FEATURES, QUANTILES)
+
+#: Calendar year whose applicants later months are compared with.
+BASELINE_YEAR = 2021
+
+
+def feature_drift(spark: SparkSession, data_dir: str, baseline_year: int = BASELINE_YEAR) -> DataFrame:
+    """How far each feature's distribution in a month lies from the baseline year's (Kolmogorov-Smirnov distance).
+
+    Rows are counted by value first.  Between two values of a month only the baseline's share
+    moves, and in one direction, so the distance shows at a month's own values: there, and just below.
+    """
+    book = applicants(spark, data_dir).select(utc_month(F.col("applied_at")).alias("month"),
+                                              *[F.col(f).cast("double").alias(f) for f in FEATURES]) \
+        .where(F.year("month") >= baseline_year)
+    # The baseline is one period of its own, without a month.
+    period = F.when(F.year("month") > baseline_year, F.col("month"))
+    values = book.select(period.alias("month"), F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.nanvl(f, F.lit(None)).alias("value")) for f in FEATURES])).alias("v")) \
+        .select("month", "v.*")
+    counts = checkpoint(values.groupBy("feature", "month", "value").agg(F.count(F.lit(1)).alias("rows")))
+    sizes = counts.groupBy("feature", "month").agg(
+        F.sum("rows").alias("applicants"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("rows"))), F.lit(0)).alias("present"))
+    present = counts.where("value IS NOT NULL")
+    by_value = present.groupBy("feature", "value").agg(
+        F.coalesce(F.sum(F.when(F.col("month").isNull(), F.col("rows"))), F.lit(0)).alias("base_rows"))
+    base = Q.running_sum(by_value, ["feature"], ["value"], "base_rows", "base_upto")
+    months = Q.running_sum(present.where("month IS NOT NULL"), ["feature", "month"], ["value"], "rows", "upto")
+    base_size = sizes.where("month IS NULL").select("feature", F.col("present").alias("base_present"))
+    monthly = sizes.where("month IS NOT NULL").join(base_size, "feature", "left")
+    at = F.abs(F.col("upto") / F.col("present") - F.col("base_upto") / F.col("base_present"))
+    below = F.abs((F.col("upto") - F.col("rows")) / F.col("present")
+                  - (F.col("base_upto") - F.col("base_rows")) / F.col("base_present"))
+    distances = months.join(base, ["feature", "value"]).join(monthly.where("present > 0 AND base_present > 0"), ["feature", "month"]) \
+        .groupBy("feature", "month").agg(F.max(F.greatest(at, below)).alias("distance"))
+    return monthly.join(distances, ["feature", "month"], "left").select(
+        "feature", "month", "applicants", ((F.col("applicants") - F.col("present")) / F.col("applicants")).alias("missing_share"), "distance")
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH v AS (
+  SELECT name AS feature, CASE WHEN year(applied_at) > {BASELINE_YEAR} THEN CAST(date_trunc('month', applied_at) AS DATE) END AS month,
+         CASE WHEN NOT isnan(v) THEN v END AS v
+  FROM (SELECT applied_at, {", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in FEATURES)} FROM applicants
+        WHERE year(applied_at) >= {BASELINE_YEAR}) UNPIVOT INCLUDE NULLS (v FOR name IN ({", ".join(FEATURES)}))),
+points AS (SELECT DISTINCT feature, v AS x FROM v WHERE v IS NOT NULL),
+shares AS (
+  SELECT p.feature, p.x, v.month, count(*) FILTER (WHERE v.v <= p.x) / count(*) AS share
+  FROM points p JOIN v ON v.feature = p.feature AND v.v IS NOT NULL GROUP BY ALL),
+distances AS (
+  SELECT m.feature, m.month, max(abs(m.share - b.share)) AS distance
+  FROM shares m JOIN shares b ON b.feature = m.feature AND b.x = m.x AND b.month IS NULL WHERE m.month IS NOT NULL GROUP BY ALL)
+SELECT v.feature, v.month, count(*) AS applicants, 1 - count(v.v) / count(*) AS missing_share, any_value(d.distance) AS distance
+FROM v LEFT JOIN distances d ON d.feature = v.feature AND d.month = v.month WHERE v.month IS NOT NULL GROUP BY v.feature, v.month
+"""

@@ -9,7 +9,7 @@ hot account over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loupe.functions.cells import trim_space
@@ -358,3 +358,46 @@ def approx_distinct_accounts(spark: SparkSession, data_dir: str, rsd: float = 0.
     return (repayments(spark, data_dir).groupBy(utc_month(F.col("loaded_at")).alias("month"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("records"),
                  F.approx_count_distinct("account_id", rsd).cast("double").alias("distinct_accounts")))
+
+
+#: Days late from which an account counts as seriously delinquent.
+SERIOUSLY_LATE = 90
+
+
+def vintage_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the accounts starting in one month that have turned seriously delinquent by each month since.
+
+    Repeated deliveries change no minimum or maximum, so one aggregation by account does.
+    """
+    def month(ts):
+        day = utc_month(ts)
+        return F.year(day) * 12 + F.month(day)
+
+    late = F.when(F.col("days_late") >= SERIOUSLY_LATE, F.col("due_date"))
+    accounts = repayments(spark, data_dir).groupBy("account_id").agg(
+        F.min("due_date").alias("first"), F.max("due_date").alias("last"), F.min(late).alias("bad")) \
+        .where("first IS NOT NULL") \
+        .select(utc_month(F.col("first")).alias("cohort"), (month(F.col("last")) - month(F.col("first"))).alias("last_age"),
+                (month(F.col("bad")) - month(F.col("first"))).alias("age"))
+    sizes = accounts.groupBy("cohort").agg(F.count(F.lit(1)).alias("accounts"), F.max("last_age").alias("last_age"))
+    turned = accounts.where("age IS NOT NULL").groupBy("cohort", "age").agg(F.count(F.lit(1)).alias("turned"))
+    # A cohort has one row for each month of its life, so its running total is a short window.
+    so_far = Window.partitionBy("cohort").orderBy("age")
+    return sizes.select("cohort", "accounts", F.explode(F.sequence(F.lit(0), "last_age")).alias("age")) \
+        .join(turned, ["cohort", "age"], "left") \
+        .withColumn("newly_bad", F.coalesce("turned", F.lit(0).cast("bigint"))) \
+        .withColumn("bad_to_date", F.sum("newly_bad").over(so_far)) \
+        .select("cohort", "age", "accounts", "newly_bad", "bad_to_date", (F.col("bad_to_date") / F.col("accounts")).alias("share"))
+
+
+VINTAGE_CURVES_SQL = f"""
+WITH r AS (SELECT account_id, date_trunc('month', due_date) AS month, days_late FROM repayments WHERE due_date IS NOT NULL),
+a AS (SELECT account_id, min(month) AS cohort, max(month) AS last, min(month) FILTER (WHERE days_late >= {SERIOUSLY_LATE}) AS bad
+      FROM r GROUP BY account_id),
+ages AS (SELECT cohort, count(*) AS accounts, unnest(range(max(date_diff('month', cohort, last)) + 1)) AS age FROM a GROUP BY cohort)
+SELECT CAST(g.cohort AS DATE) AS cohort, CAST(g.age AS INTEGER) AS age, g.accounts,
+       (SELECT count(*) FROM a WHERE a.cohort = g.cohort AND date_diff('month', a.cohort, a.bad) = g.age) AS newly_bad,
+       (SELECT count(*) FROM a WHERE a.cohort = g.cohort AND date_diff('month', a.cohort, a.bad) <= g.age) AS bad_to_date,
+       (SELECT count(*) FROM a WHERE a.cohort = g.cohort AND date_diff('month', a.cohort, a.bad) <= g.age) / g.accounts AS share
+FROM ages g
+"""

@@ -56,9 +56,7 @@ def anomaly_report(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     names = model.feature_names
     wide = first.select("file_name", "line_no", "row_id", "label", "received_at",
                         *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
-    models, nodes = model.saved_tables()
-    forests = SC.load_forests(models, nodes)
-    scored = SC.score(wide, forests, ["file_name", "line_no", "row_id", "label", "received_at"])
+    scored = model.score(wide, ["file_name", "line_no", "row_id", "label", "received_at"])
     return scored.orderBy("received_at", "file_name", "line_no").select("file_name", "line_no", "row_id", "label",
                                                                          "score")
 
@@ -90,8 +88,7 @@ def account_anomaly_scores(spark: SparkSession, data_dir: str, num_trees: int =
     feats = spark.read.parquet(f"{run}/features")
     model = FO.fit_isolation_forest(feats, ACCOUNT_FEATURES, ["account_id"], mode="standard",
                                     num_trees=num_trees, sample_size=sample_size, seed=seed, path=f"{run}/model")
-    models, nodes = model.saved_tables()
-    scored = SC.score(feats, SC.load_forests(models, nodes), ["account_id", *ACCOUNT_FEATURES])
+    scored = model.score(feats, ["account_id", *ACCOUNT_FEATURES])
     return scored.select("account_id", "records", "late_share", "max_days_late", "paid_ratio", "score")
 
 

@@ -76,9 +76,12 @@ def assert_same(df, data_dir: str, sql: str, rel: float = 1e-6, key_cols: list[s
     assert len(s_rows) == len(d_rows), f"row counts differ: spark {len(s_rows)} vs duckdb {len(d_rows)}"
     if key_cols:
         idx = [s_cols.index(k) for k in key_cols]
-        keyf = lambda r: _key([r[i] for i in idx])
     else:
-        keyf = _key
+        idx = range(len(s_cols))
+
+    def keyf(row):
+        return _key([row[i] for i in idx])
+
     s_rows.sort(key=keyf)
     d_rows.sort(key=keyf)
     for a, b in zip(s_rows, d_rows):

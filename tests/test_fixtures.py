@@ -67,9 +67,9 @@ def test_hand_made_forest_scores(spark, mode):
     col = 0 if mode == "compat" else 2
     forests = SC.load_forests(models, nodes)
     walked = {r["id"]: r for r in SC.score(rows, forests, ["id"]).collect()}
-    joined = {r["id"]: r for r in SC.score_by_join(rows, models, nodes, ["id"]).collect()}
+    grouped = {r["id"]: r for r in SC.score(rows, SC.load_forests(models, nodes, group_nodes=15), ["id"]).collect()}
     for i, want in EXPECTED.items():
-        for got in (walked[i], joined[i]):
+        for got in (walked[i], grouped[i]):
             assert got["mean_path"] == pytest.approx(want[col], abs=1e-6)
             assert got["score"] == pytest.approx(want[col + 1], abs=1e-6)
 

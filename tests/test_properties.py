@@ -199,7 +199,10 @@ def test_forest_same_on_any_partitioning(spark, planted):
     a = FO.fit_isolation_forest(planted.repartition(3), ["a", "b", "c"], ["id"], num_trees=8, sample_size=32, seed=5)
     b = FO.fit_isolation_forest(planted.repartition(11, "b"), ["a", "b", "c"], ["id"], num_trees=8, sample_size=32,
                                 seed=5)
-    key = lambda r: (r["tree_id"], r["node_id"])
+
+    def key(r):
+        return r["tree_id"], r["node_id"]
+
     assert sorted(a.nodes.collect(), key=key) == sorted(b.nodes.collect(), key=key)
     c = FO.fit_isolation_forest(planted, ["a", "b", "c"], ["id"], num_trees=8, sample_size=32, seed=6)
     assert sorted(a.nodes.collect(), key=key) != sorted(c.nodes.collect(), key=key)
@@ -231,48 +234,6 @@ def test_scoring_plan_has_no_shuffle(spark, sf001):
     assert scored.count() == 5000 * 4
 
 
-def test_join_walk_matches_broadcast_walk(spark, sf001):
-    from loupe.session import read_table
-    models, nodes = read_table(spark, sf001, "forest_models"), read_table(spark, sf001, "forest_nodes")
-    apps = read_table(spark, sf001, "applicants").limit(300)
-    a = {(r["applicant_id"], r["model_id"]): r["score"] for r in
-         SC.score(apps, SC.load_forests(models, nodes), ["applicant_id"]).collect()}
-    b = {(r["applicant_id"], r["model_id"]): r["score"] for r in
-         SC.score_by_join(apps, models, nodes, ["applicant_id"]).collect()}
-    for k, v in b.items():
-        assert v == pytest.approx(a[k], abs=1e-12)
-    assert set(b) <= set(a)
-
-
-def test_faulty_model_is_refused_at_any_size(spark, sf001):
-    from loupe.session import read_table
-    models, nodes = read_table(spark, sf001, "forest_models"), read_table(spark, sf001, "forest_nodes")
-    broken = nodes.where("NOT (model_id = 2 AND tree_id = 1 AND node_id = 2)")
-    apps = read_table(spark, sf001, "applicants").limit(20)
-    for bound in (10, SC.MAX_BROADCAST_NODES):
-        with pytest.raises(SC.FaultyModelError):
-            SC.score_auto(apps, models, broken, ["applicant_id"], [2], max_nodes=bound)
-    with pytest.raises(SC.FaultyModelError):
-        SC.trace_by_join(apps, models, broken, ["applicant_id"], [2])
-
-
-def test_join_walk_beyond_broadcast_bound(spark, sf001):
-    """Past the broadcast bound the automatic path joins level by level and keeps non-finite rows as NULL."""
-    from loupe.session import read_table
-    models, nodes = read_table(spark, sf001, "forest_models"), read_table(spark, sf001, "forest_nodes")
-    rows = read_table(spark, sf001, "applicants").limit(200).union(
-        read_table(spark, sf001, "applicants").limit(1).withColumn("util_ratio", F.lit(float("nan")))
-        .withColumn("applicant_id", F.lit(-1).cast("long")))
-    auto = {(r["applicant_id"], r["model_id"]): r["score"]
-            for r in SC.score_auto(rows, models, nodes, ["applicant_id"], [1, 2], max_nodes=10).collect()}
-    walked = {(r["applicant_id"], r["model_id"]): r["score"]
-              for r in SC.score(rows, SC.load_forests(models, nodes, [1, 2]), ["applicant_id"]).collect()}
-    assert set(auto) == set(walked)
-    assert auto[(-1, 1)] is None and auto[(-1, 2)] is None
-    for k, v in walked.items():
-        assert (auto[k] is None and v is None) or auto[k] == pytest.approx(v, abs=1e-12)
-
-
 def test_training_job_count_does_not_grow_with_trees(spark, planted):
     tracker = spark.sparkContext.statusTracker()
 
@@ -287,25 +248,6 @@ def test_training_job_count_does_not_grow_with_trees(spark, planted):
     assert many <= few + 1
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
-def test_scoring_guard_agrees_with_model_check(spark, folder):
-    import os
-    from loupe.session import read_table
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    models, nodes = read_table(spark, d, "forest_models"), read_table(spark, d, "forest_nodes")
-    report = {r["model_id"]: r for r in MT.model_check(models, nodes).collect()}
-    meta = {r["model_id"]: r for r in models.collect()}
-    rows = nodes.collect()
-    for model_id, r in report.items():
-        faulty, trees = SC.faulty_nodes(meta[model_id], [x for x in rows if x["model_id"] == model_id])
-        assert (faulty, trees) == (r["faulty_nodes"], r["trees_found"])
-        if r["ok"]:
-            SC.load_forests(models, nodes, [model_id])
-        else:
-            with pytest.raises(SC.FaultyModelError):
-                SC.load_forests(models, nodes, [model_id])
-
-
 def test_chunked_walk_gives_same_scores(spark, sf001):
     from loupe.operators import walk_kernels as K
     from loupe.session import read_table
@@ -323,18 +265,44 @@ def test_chunked_walk_gives_same_scores(spark, sf001):
     assert chunked == whole
 
 
-def test_join_trace_matches_broadcast_trace(spark, sf001):
+@pytest.fixture()
+def saved(spark, sf001):
     from loupe.session import read_table
-    models, nodes = read_table(spark, sf001, "forest_models"), read_table(spark, sf001, "forest_nodes")
-    rows = read_table(spark, sf001, "applicants").limit(40)
-    cols = ["applicant_id", "model_id", "tree_id", "step", "node_id", "size", "feature_name", "threshold", "value",
-            "went", "adjustment"]
-    walked = sorted(tuple(r[c] for c in cols) for r in
-                    SC.trace(rows, SC.load_forests(models, nodes, [2, 4]), ["applicant_id"]).select(*cols).collect())
-    joined = sorted(tuple(r[c] for c in cols) for r in
-                    SC.trace_by_join(rows, models, nodes, ["applicant_id"], [2, 4]).select(*cols).collect())
-    assert len(walked) == len(joined)
-    for a, b in zip(walked, joined):
-        assert a[:8] == b[:8] and a[9] == b[9]
-        assert (a[8] is None and b[8] is None) or a[8] == pytest.approx(b[8])
-        assert (a[10] is None and b[10] is None) or a[10] == pytest.approx(b[10])
+    return read_table(spark, sf001, "forest_models"), read_table(spark, sf001, "forest_nodes")
+
+
+def _with_odd_rows(spark, folder):
+    """Applicants, one of them twice and one without a finite feature."""
+    from loupe.session import read_table
+    apps = read_table(spark, folder, "applicants").orderBy("applicant_id").limit(60)
+    nan = apps.limit(1).withColumn("util_ratio", F.lit(float("nan"))).withColumn("applicant_id", F.lit(-1).cast("long"))
+    return apps.unionByName(nan).unionByName(apps.limit(1))
+
+
+def test_groups_of_trees_give_the_same_results(spark, sf001, saved):
+    rows = _with_odd_rows(spark, sf001)
+    one, several = SC.load_forests(*saved, [1, 2]), SC.load_forests(*saved, [1, 2], group_nodes=2_000)
+    assert len(one.groups) == 1 and len(several.groups) > 1
+    for walk in (SC.score, SC.path_lengths, SC.trace):
+        whole, parts = ([tuple(r) for r in walk(rows, forests, ["applicant_id"]).collect()] for forests in (one, several))
+        key = str if walk is not SC.score else (lambda r: (r[0], r[1]))
+        assert len(whole) == len(parts)
+        for a, b in zip(sorted(whole, key=key), sorted(parts, key=key)):
+            assert a == pytest.approx(b, abs=1e-12, nan_ok=True)
+
+
+@pytest.mark.parametrize("group_nodes", [2_000, SC.GROUP_NODES])
+def test_faulty_model_is_refused_at_any_group_size(saved, group_nodes):
+    models, nodes = saved
+    broken = nodes.where("NOT (model_id = 2 AND tree_id = 1 AND node_id = 2)")
+    with pytest.raises(SC.FaultyModelError):
+        SC.load_forests(models, broken, [2], group_nodes=group_nodes)
+    SC.load_forests(models, broken, [1], group_nodes=group_nodes)
+
+
+def test_rows_scored_by_their_own_model_only(spark, sf001, saved):
+    rows = _with_odd_rows(spark, sf001).withColumn("mine", F.pmod("applicant_id", F.lit(3)).cast("int"))
+    forests = SC.load_forests(*saved, [1, 2])
+    own = sorted(map(str, SC.score(rows, forests, ["applicant_id", "mine"], model_column="mine").collect()))
+    every = SC.score(rows, forests, ["applicant_id", "mine"]).where("mine = model_id").collect()
+    assert own == sorted(map(str, every)) and own

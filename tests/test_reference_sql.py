@@ -27,6 +27,8 @@ CASES = [
     (A.threshold_split, A.UTIL_RATIO_SPLIT_SQL, ["applicant_id"]),
     (A.bernoulli_sample, A.APPLICANT_SAMPLE_SQL, ["applicant_id"]),
     (A.train_test_split, A.APPLICANT_SPLIT_SQL, ["applicant_id"]),
+    (A.feature_drift, A.FEATURE_DRIFT_SQL, ["feature", "month"]),
+    (R.vintage_delinquency, R.VINTAGE_CURVES_SQL, ["cohort", "age"]),
     (IN.intake_csv_to_features, IN.INTAKE_FEATURES_SQL, ["file_name", "line_no"]),
     (IN.intake_validation_summary, IN.INTAKE_VALIDATION_COUNTS_SQL, ["file_name"]),
     (IN.table_shape, IN.INTAKE_TABLE_SHAPE_SQL, ["file_name"]),
@@ -112,9 +114,3 @@ def test_faulty_models_are_refused(spark, odd, case):
 def test_tables_present(sf001, odd):
     for d in (sf001, odd):
         assert os.path.exists(os.path.join(d, "applicants.parquet"))
-
-
-def test_explain_beyond_broadcast_bound(spark, sf001):
-    """Forced past the broadcast bound, explanations come from the join walk and still match."""
-    assert_same(S.forest_explain(spark, sf001, max_nodes=10), sf001, S.FLAGGED_TRACE_SQL,
-                key_cols=["applicant_id", "tree_id", "step"])

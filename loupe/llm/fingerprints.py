@@ -24,7 +24,10 @@ from pyspark.sql import types as T
 from loupe.llm.text_arrays import distinct, hash_code_points, text_blocks
 
 GRAM = 8
-WINDOW = 40
+#: Small, so that short texts have several selected hashes too.
+WINDOW = 8
+#: Rows handled at a time; fingerprints are longer than their texts.
+ROWS = 512
 
 
 def winnow(points: np.ndarray, offsets: np.ndarray, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +91,7 @@ def with_fingerprints(rows: DataFrame, fingerprints: dict[str, str], likenesses:
     added = [*(T.StructField(name, T.StringType()) for name in fingerprints), *(T.StructField(name, T.DoubleType()) for name in likenesses)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(row, ROWS) for whole in batches for row in range(0, len(whole), ROWS)):
             found = {name: _fingerprints(batch[name]) for name in texts}
             prints = [pa.array([values.astype(">u8").tobytes().hex() for values in found[text]], pa.string()) for text in fingerprints.values()]
             near = [pa.array([likeness(*pair) for pair in zip(found[left], found[right], strict=True)], pa.float64())

@@ -60,6 +60,14 @@ def test_shared_passages_share_fingerprints(spark):
     assert found[1]["print"] == found[1]["other"] != "" and found[2]["print"] == ""
 
 
+def test_short_texts_that_keep_half_their_content_stay_alike(spark):
+    rng = random.Random(9)
+    texts = [sentence(rng, 40)[:size] for size in range(30, 94) for _ in range(3)]
+    rows = [(text, text[:len(text) - len(text) // 2] + sentence(rng, 40)[:len(text) // 2]) for text in texts]
+    found = with_fingerprints(spark.createDataFrame(rows, "a string, b string"), {}, {"near": ("a", "b")}).collect()
+    assert len(found) == len(texts) and all(0 < row["near"] < 1 for row in found)
+
+
 def test_toxicity_finds_the_sentence_at_fault(spark):
     # "grumbo" stands for an insult; labels are known for whole documents only.
     rng = random.Random(2)

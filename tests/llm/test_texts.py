@@ -126,19 +126,33 @@ def test_language_model_prefers_the_language_it_saw(spark):
     assert means[100] is None and means[101] is None
 
 
+def test_language_model_tells_rare_characters_apart(spark):
+    rng = random.Random(3)
+    common = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)]))
+    # Made-up texts: most in Latin letters, a few that repeat one Greek word.
+    texts = ["".join(rng.choices(common, k=600)) for _ in range(200)] + ["αβγδεζηθ" * 60] * 20
+    alphabet, network = language_model.fit(documents(spark, [(at, text, "en", "s", 0) for at, text in enumerate(texts)]).coalesce(1), stride=3)
+    assert set(map(chr, alphabet)) == set("".join(texts))
+    greek = [texts[-1], "".join(rng.sample(texts[-1], len(texts[-1])))]
+    right, shuffled = language_model.score(documents(spark, [(at, text, "el", "s", 0) for at, text in enumerate(greek)]), alphabet, network).orderBy("doc_id").collect()
+    assert right["mean_log_likelihood"] > shuffled["mean_log_likelihood"] + 0.3
+
+
 def test_language_model_scores_equal_a_plain_computation():
     rng = np.random.default_rng(1)
-    alphabet, network = np.array(sorted(map(ord, "abcé ")), dtype=np.uint32), rng.standard_normal(len(language_model.initial_network())).astype(np.float32) * 0.3
+    alphabet = np.array(sorted(map(ord, "abcCé ")), dtype=np.uint32)
+    network = rng.standard_normal(len(language_model.initial_network(alphabet))).astype(np.float32) * 0.3
+    side = language_model.SIDE
     texts = ["", "a", "Cab é?", "bb" * 30]
     column = pa.array(texts)
     embedded, offset, output, bias = language_model._unpack(network)
     _, _, data, offsets = next(language_model.text_blocks(column))
     sizes, sums = language_model.Scorer(alphabet, network).sums(data, offsets)
     for text, size, found in zip(texts, sizes, sums, strict=True):
-        symbols = [0] * 2 + [alphabet.tolist().index(ord(char)) + 2 if ord(char) in alphabet else 1 for char in text.lower()] + [0] * 2
+        symbols = [0] * side + [alphabet.tolist().index(ord(char)) + 2 if ord(char) in alphabet else 1 for char in text] + [0] * side
         total = 0.0
-        for at in range(2, len(symbols) - 2):
-            around = [*symbols[at - 2:at], *symbols[at + 1:at + 3]]
-            logits = np.maximum(offset + sum(embedded[side][symbol] for side, symbol in enumerate(around)), 0) @ output + bias
+        for at in range(side, len(symbols) - side):
+            around = [*symbols[at - side:at], *symbols[at + 1:at + 1 + side]]
+            logits = np.maximum(offset + sum(embedded[place][symbol] for place, symbol in enumerate(around)), 0) @ output + bias
             total += logits[symbols[at]] - np.log(np.exp(logits).sum())
         assert size == len(text) and found == pytest.approx(total, abs=1e-3)

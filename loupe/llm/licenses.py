@@ -1,12 +1,15 @@
 """Licence notices in documents.
 
-Every paragraph (line) goes through a multinomial logistic regression over hashed
+Every line goes through a multinomial logistic regression over hashed
 single words and word pairs.  It is trained here on known notices, some shortened or
 set among other words, and on a bounded sample of the corpus's own paragraphs as the
 class without a licence.  Probabilities are calibrated on examples kept from training.
-A predicted family counts only if the paragraph also holds most word pairs of one of
+A predicted family counts only if the line also holds most word pairs of one of
 the family's notices; licence language that fits no family is ``unknown``.
 
+Notices are often wrapped.  From a line that looks like one, a notice extends over the
+neighbouring lines, up to a blank one, for as long as they add word pairs of it.
+
 Odd rows: a null text counts as an empty one and has no notice.  Every row gives one
 row, whether its id is null, repeated or neither.
 """
@@ -32,8 +35,10 @@ NOTICES = {
                    "you may not use this file except in compliance with the License"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.", "Released under the GNU GPL version 2 or later.",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "LGPL": ["Licensed under the GNU Lesser General Public License, version 2.1.", "Released under the LGPL."],
-    "AGPL": ["Licensed under the GNU Affero General Public License, version 3.", "Released under the AGPL."],
+    "LGPL": ["Licensed under the GNU Lesser General Public License, version 2.1.", "Released under the LGPL.",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "AGPL": ["Licensed under the GNU Affero General Public License, version 3.", "Released under the AGPL.",
+             "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
     "BSD": ["Released under the BSD 3-Clause License.", "Licensed under the BSD license.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0."],
@@ -55,6 +60,8 @@ MOST_PARAGRAPHS = 3_000
 VARIANTS = 40
 #: Share of a notice's word pairs that a paragraph must hold to confirm its family.
 CONFIRMING_SHARE = 0.6
+#: A wrapped notice reaches at most so many lines up and down; the longest known one has fewer words.
+MOST_LINES = 30
 
 
 @dataclass
@@ -144,6 +151,26 @@ def _similarities(text: str) -> list[float]:
     return [max(len(wanted & held) / len(wanted) for wanted in notices) for notices in _NOTICE_PAIRS]
 
 
+def _extent(lines: list[str], at: int) -> tuple[float, int, int, int]:
+    """The notice that line ``at`` and its neighbours hold the largest share of: share, family, first line, end line."""
+    pairs = _pairs(lines[at])
+    best = (0.0, 0, at, at + 1)
+    for family, notices in enumerate(_NOTICE_PAIRS):
+        for wanted in notices:
+            held, low, high = len(wanted & pairs), at, at + 1
+            while held:
+                # One pair more can be chance, as "of the" is.
+                wider = [(len(wanted & _pairs("\n".join(lines[start:end]))), start, end)
+                         for start, end in ((low, high + 1), (low - 1, high)) if start >= 0 and end <= len(lines)]
+                most = max(wider, key=lambda run: run[0], default=(0, 0, 0))
+                if most[0] < held + 2:
+                    break
+                held, low, high = most
+            if held / len(wanted) > best[0]:
+                best = (held / len(wanted), family, low, high)
+    return best
+
+
 def fit(docs: DataFrame) -> LicenseModel:
     """Train with the paragraphs of at most ``SAMPLED_DOCUMENTS`` documents as examples without a licence."""
     chosen = docs.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id", F.substring("text", 1, 64))).limit(SAMPLED_DOCUMENTS)
@@ -151,38 +178,66 @@ def fit(docs: DataFrame) -> LicenseModel:
     return train([row["line"] for row in lines.collect()])
 
 
+def _notices(model: LicenseModel, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, dict]]:
+    """All notices in order, each with the number of its text."""
+    features, first, owner, starts, ends = _paragraphs(data, offsets)
+    logits = _logits(model, features, first)
+    # Lines up to the next blank one, or the end of the text, belong together.
+    opens = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (starts[1:] != ends[:-1] + 1))) if len(first) else first
+    bounds, word_bounds, done = np.append(opens, len(first)), np.append(first, features.shape[1]), 0
+    for at in np.flatnonzero(logits.argmax(axis=1) != NONE) if len(logits) else ():
+        if at < done:
+            continue
+        block = np.searchsorted(opens, at, side="right") - 1
+        low = max(int(bounds[block]), done, at - MOST_LINES)
+        lines = [data[starts[line]:ends[line]].tobytes().decode() for line in range(low, min(int(bounds[block + 1]), at + MOST_LINES + 1))]
+        similarity, family, begin, end = _extent(lines, at - low)
+        begin, end = low + begin, low + end
+        wrapped = end - begin > 1 and similarity >= CONFIRMING_SHARE
+        if not wrapped:
+            begin, end = at, at + 1
+        words = slice(word_bounds[begin], word_bounds[end])
+        likely = _probabilities(_logits(model, features[:, words], np.array([0])) / model.temperature)[0]
+        paragraph = data[starts[begin]:ends[end - 1]].tobytes().decode()
+        if not wrapped:
+            family = int(likely[:NONE].argmax())
+            similarity = _similarities(paragraph)[family]
+        confirmed = similarity >= CONFIRMING_SHARE
+        if not confirmed and not {"license", "licensed", "licence", "licenced", "copyright"} & {word for pair in _pairs(paragraph) for word in pair}:
+            continue
+        done = end
+        yield int(owner[at]), {"license": FAMILIES[family] if confirmed else "unknown", "probability": float(likely[family]),
+                               "similarity": similarity, "paragraph": paragraph}
+
+
+def _rank(notice: dict) -> tuple[int, float]:
+    """Named licences come first; "All rights reserved." also stands above texts that grant one."""
+    return {"unknown": 0, "proprietary": 1}.get(notice["license"], 2), notice["probability"]
+
+
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text), with its likeliest notice: license (null if it has none), probability,
-    similarity with the family's nearest notice, the notice's paragraph, and how many paragraphs hold notices."""
+    similarity with the family's nearest notice, the notice's paragraph, how many notices there are, and all of them in order."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    kinds = {"license": pa.string(), "probability": pa.float64(), "similarity": pa.float64(), "paragraph": pa.string()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple] = [(None, None, None, None, 0)] * len(batch)
+            found: list[list[dict]] = [[] for _ in range(len(batch))]
             for row, _, data, offsets in text_blocks(batch["text"]):
-                features, first, owner, starts, ends = _paragraphs(data, offsets)
-                logits = _logits(shared.value, features, first)
-                for at in np.flatnonzero(logits.argmax(axis=1) != NONE) if len(logits) else ():
-                    likely = _probabilities(logits[at:at + 1] / shared.value.temperature)[0]
-                    family = int(likely[:NONE].argmax())
-                    paragraph = data[starts[at]:ends[at]].tobytes().decode()
-                    similarity = _similarities(paragraph)[family]
-                    confirmed = similarity >= CONFIRMING_SHARE
-                    if not confirmed and not {"license", "licensed", "licence", "licenced", "copyright"} & {word for pair in _pairs(paragraph) for word in pair}:
-                        continue
-                    before = found[row + owner[at]]
-                    new = (FAMILIES[family] if confirmed else "unknown", float(likely[family]), similarity, paragraph, before[4] + 1)
-                    better = before[0] is None or (new[0] != "unknown", new[1]) > (before[0] != "unknown", before[1])
-                    found[row + owner[at]] = new if better else (*before[:4], before[4] + 1)
-            kinds = [pa.string(), pa.float64(), pa.float64(), pa.string(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array([values[at] for values in found], kind) for at, kind in enumerate(kinds))],
-                                             names=["doc_id", "license", "probability", "similarity", "paragraph", "notices"])
-
+                for text, notice in _notices(shared.value, data, offsets):
+                    found[row + text].append(notice)
+            best = [max(notices, key=_rank, default={}) for notices in found]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array([notice.get(name) for notice in best], kind) for name, kind in kinds.items()),
+                                              pa.array(map(len, found), pa.int64()), pa.array(found, pa.list_(pa.struct(list(kinds.items()))))],
+                                             names=["doc_id", *kinds, "notices", "all_notices"])
+
+    fields = "license string, probability double, similarity double, paragraph string"
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, license string, probability double, similarity double, paragraph string, notices long")
+        run, f"doc_id long, {fields}, notices long, all_notices array<struct<{fields.replace(' ', ':').replace(',:', ', ')}>>")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence notice of every document."""
+    """The licence notices of every document."""
     docs = read_table(spark, data_dir, "documents")
     return find_licenses(docs, fit(docs))

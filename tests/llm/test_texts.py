@@ -112,6 +112,24 @@ def test_licences_are_named_and_other_text_is_left_alone(spark):
     assert all(found[doc_id]["license"] is None for doc_id in (100, 101, 102, 103, 106))
 
 
+def test_wrapped_and_several_licences_are_found(spark):
+    rng = random.Random(7)
+    plain = [sentence(rng, 12) for _ in range(300)]
+    # Made-up copyright line above the usual wrapped headers.
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    texts = [f"Copyright (c) 2001, Nobody.\nAll rights reserved.\n\n{bsd}\n\n{plain[0]}", f"{plain[1]}\n\n{gpl}\n\n{plain[2]}",
+             gpl.replace("General", "Lesser General"), f"{gpl}\n\n{plain[3]}\nReleased under the MIT License.\n{plain[4]}"]
+    rows = [(at, text, "en", "s", 0) for at, text in enumerate(texts)]
+    found = licenses.find_licenses(documents(spark, rows), licenses.train(plain)).orderBy("doc_id").collect()
+    assert [row["license"] for row in found[:3]] == ["BSD", "GPL", "LGPL"]
+    assert found[0]["paragraph"] == bsd
+    assert {"GPL", "MIT"} <= {notice["license"] for notice in found[3]["all_notices"]}
+    assert all(row["notices"] == len(row["all_notices"]) for row in found)
+
+
 def test_language_model_prefers_the_language_it_saw(spark):
     rng = random.Random(8)
     rows = [(at, sentence(rng, 150), "en", "s", 0) for at in range(150)]

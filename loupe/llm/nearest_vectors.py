@@ -65,17 +65,30 @@ def _unscaled(vectors: np.ndarray) -> np.ndarray:
 
 
 class CollisionIndex:
-    """Sorted projections of a block of vectors, none of which is zero; ``ids`` ascend."""
+    """Sorted projections of a block of vectors, none of which is zero; ``ids`` ascend.
+
+    The sorted arrays of all directions are one array, in which each direction's values are lifted
+    above those of the one before.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, _unscaled(vectors)
         self.norms = np.sqrt((self.vectors ** 2).sum(axis=1))
+        self.units = self.vectors / self.norms[:, None]
         self.directions = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], DIRECTIONS))
-        projections = (self.vectors / self.norms[:, None] @ self.directions).T
+        projections = (self.units @ self.directions).T
         order = np.argsort(projections, axis=1)
-        self.projections = np.take_along_axis(projections, order, axis=1)
+        self.lifts = (1 + 2 * np.abs(projections).max()) * np.arange(DIRECTIONS)
+        self.projections = (np.take_along_axis(projections, order, axis=1) + self.lifts[:, None]).ravel()
+        self.first = np.arange(DIRECTIONS) * len(ids)
         self.rows = order.astype(np.int32).ravel()
 
+    def _window(self, centre: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each direction, the places of the projections at most ``reach`` away from the centre."""
+        low = np.searchsorted(self.projections, centre + self.lifts - reach)
+        high = np.searchsorted(self.projections, centre + self.lifts + reach, side="right")
+        return np.clip(low, self.first, self.first + len(self.ids)), np.clip(high, self.first, self.first + len(self.ids))
+
     def _colliding(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often each vector occurs between the given places of the sorted arrays."""
         sizes = ends - starts
@@ -87,21 +100,22 @@ class CollisionIndex:
         """Ids and cosines of the ``count`` nearest vectors found, nearest first."""
         query = _unscaled(query[None])[0]
         norm = np.sqrt((query ** 2).sum())
-        centre = query / norm @ self.directions
-        edge = np.arange(DIRECTIONS) * len(self.ids)
-        low = high = edge + [np.searchsorted(line, at) for line, at in zip(self.projections, centre)]
-        hits = np.zeros(len(self.ids), dtype=np.int64)
+        unit = query / norm
+        centre = unit @ self.directions
+        low, high = self._window(centre, 0)
+        hits = self._colliding(low, high)
         waiting = self.ids != query_id
         found, cosines = np.empty(0, dtype=np.int64), np.empty(0)
         reach = FIRST_REACH
         while waiting.any():
-            wider_low = edge + [np.searchsorted(line, at) for line, at in zip(self.projections, centre - reach)]
-            wider_high = edge + [np.searchsorted(line, at, side="right") for line, at in zip(self.projections, centre + reach)]
-            wider_low, wider_high = np.minimum(wider_low, low), np.maximum(wider_high, high)
+            wider_low, wider_high = self._window(centre, reach)
             hits += self._colliding(np.concatenate([wider_low, high]), np.concatenate([low, wider_high]))
             low, high = wider_low, wider_high
             rows = np.flatnonzero((hits >= COLLISIONS) & waiting)
             waiting[rows] = False
+            if len(rows) > count:  # a quick product leaves out those that can't be among the nearest
+                quick = self.units[rows] @ unit
+                rows = rows[quick >= np.partition(quick, -count)[-count] - 1e-9]
             found = np.concatenate([found, rows])
             cosines = np.concatenate([cosines, (self.vectors[rows] * query).sum(axis=1) / (self.norms[rows] * norm)])
             best = np.lexsort((found, -cosines))[:count]

@@ -15,6 +15,7 @@ Functions here return DataFrames; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark import cloudpickle
@@ -38,6 +39,12 @@ def _sort_cols(order: Sequence) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
+def _sorted_ranges(df: DataFrame, keys: list[str], order: Sequence, num_partitions: int | None) -> DataFrame:
+    sort = [F.col(k) for k in keys] + _sort_cols(order)
+    ranged = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
+    return ranged.sortWithinPartitions(*sort)
+
+
 def segment(df: DataFrame, keys: list[str], order: Sequence, num_partitions: int | None = None) -> DataFrame:
     """Range-partition on (keys, order), sort each partition and freeze the layout.
 
@@ -47,9 +54,7 @@ def segment(df: DataFrame, keys: list[str], order: Sequence, num_partitions: int
     from sampling, so the layout must be fixed once before it is used by more
     than one branch of a plan, and the checkpoint also survives lost executors.
     """
-    sort = [F.col(k) for k in keys] + _sort_cols(order)
-    ranged = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
-    tagged = (ranged.sortWithinPartitions(*sort)
+    tagged = (_sorted_ranges(df, keys, order, num_partitions)
               .withColumn(SEG, F.spark_partition_id())
               .withColumn(MID, F.monotonically_increasing_id()))
     return checkpoint(tagged)
@@ -71,12 +76,10 @@ def _numbered(df: DataFrame, keys: list[str], order: Sequence, num_partitions: i
     last key can go on in another segment, so the second table has at most two
     rows per segment and is safe to broadcast.
     """
-    sort = [F.col(k) for k in keys] + _sort_cols(order)
-    ranged = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
     added = [T.StructField(SEG, T.IntegerType()), T.StructField(EDGE, T.IntegerType())]
     added += [T.StructField(c, T.LongType()) for c in [LPOS, "_len"] + (["_lflag", "_lfirst"] if flag else [])]
     kernel = run_kernels.number_runs
-    rows = checkpoint(ranged.sortWithinPartitions(*sort).mapInArrow(
+    rows = checkpoint(_sorted_ranges(df, keys, order, num_partitions).mapInArrow(
         lambda batches: kernel(batches, keys, flag), T.StructType(df.schema.fields + added)))
     hit = F.col(flag) == 1 if flag else F.lit(False)
     ends = (rows.where(F.col(EDGE) != run_kernels.INNER).groupBy(SEG, EDGE, *keys)
@@ -121,27 +124,24 @@ def adjacent_violations(df: DataFrame, keys: list[str], order: Sequence, value:
     """Per key: number of adjacent pairs (previous, next) in order for which ``ok_pair`` fails.
 
     ``ok_pair(prev, cur)`` returns a boolean column; NULL counts as a failure.
-    Pairs inside a segment use ``lag``; pairs across segment boundaries
-    compare the last value of one segment with the first of the next.
+    The rows are shuffled once; each is compared with the one before it in the sorted
+    partition.  Only one row for each key and segment goes on from there, with the
+    first and last value, which are compared across segment boundaries.
     """
-    seg = segment(df, keys, order, num_partitions)
-    local = _local_window(keys)
-    seg = seg.withColumn(LPOS, F.row_number().over(local))
-    prev = F.lag(F.col(value)).over(local)
-    seg = seg.withColumn("_bad", F.when(F.col(LPOS) > 1, ~F.coalesce(ok_pair(prev, F.col(value)), F.lit(False)))
-                         .otherwise(F.lit(False)).cast("int"))
-    segs = (seg.groupBy(SEG, *keys)
-            .agg(F.sum("_bad").alias("_inner"),
-                 F.min_by(F.col(value), F.col(LPOS)).alias("_first"),
-                 F.max_by(F.col(value), F.col(LPOS)).alias("_last"),
-                 F.count(F.lit(1)).alias("_n")))
+    kernel = run_kernels.previous_values
+    value_type = df.schema[value].dataType
+    added = [T.StructField(SEG, T.IntegerType()), T.StructField("_at", T.LongType()),
+             T.StructField("_prev", value_type), T.StructField("_pair", T.BooleanType())]
+    narrow = _sorted_ranges(df, keys, order, num_partitions).select(*keys, value)
+    rows = narrow.mapInArrow(lambda batches: kernel(batches, keys, value), T.StructType(narrow.schema.fields + added))
+    bad = F.col("_pair") & ~F.coalesce(ok_pair(F.col("_prev"), F.col(value)), F.lit(False))
+    segs = rows.groupBy(*keys, SEG).agg(
+        F.count_if(bad).alias("_inner"), F.count(F.lit(1)).alias("_n"),
+        F.min_by(F.col(value), F.col("_at")).alias("_first"), F.max_by(F.col(value), F.col("_at")).alias("_last"))
     seq = Window.partitionBy(*keys).orderBy(SEG)
     segs = segs.withColumn("_prev_last", F.lag("_last").over(seq)).withColumn("_has_prev", F.lag("_n").over(seq))
-    boundary = F.when(F.col("_has_prev").isNotNull(),
-                      ~F.coalesce(ok_pair(F.col("_prev_last"), F.col("_first")), F.lit(False))).otherwise(False)
-    return (segs.groupBy(*keys)
-            .agg((F.sum("_inner") + F.sum(boundary.cast("int"))).cast("bigint").alias("violations"),
-                 F.sum("_n").cast("bigint").alias("rows")))
+    boundary = F.col("_has_prev").isNotNull() & ~F.coalesce(ok_pair(F.col("_prev_last"), F.col("_first")), F.lit(False))
+    return segs.groupBy(*keys).agg((F.sum("_inner") + F.count_if(boundary)).alias("violations"), F.sum("_n").alias("rows"))
 
 
 def product_of(name: str) -> Column:
@@ -151,37 +151,45 @@ def product_of(name: str) -> Column:
     return F.when(F.bool_or(value == 0) & plain, F.lit(0.0)).otherwise(F.product(name))
 
 
-def _scaled(term: str, by: str) -> Column:
-    """A term times a running product; a zero term stays zero where the product has overflowed."""
-    return F.when(F.col(term) == 0, F.lit(0.0)).otherwise(F.col(term) * F.col(by))
-
-
 def affine_folds(df: DataFrame, keys: list[str], order: Sequence, factor: Column, addend: Column,
                  num_partitions: int | None = None) -> DataFrame:
     """Per key, the recurrence ``b <- b * factor + addend`` from b = 0, run both ways.
 
-    ``fold_left`` applies the steps from the first row to the last and equals
-    sum_i addend_i * prod_{j>i} factor_j; ``fold_right`` applies them from the
-    last row to the first and equals sum_i addend_i * prod_{j<i} factor_j.
-    Each segment reduces its rows to an affine map (product of factors and a
-    partial sum); the maps of a key's segments are then composed in order.
+    ``fold_left`` applies the steps from the first row to the last, ``fold_right``
+    from the last row to the first, in double arithmetic with its overflow to infinity.
+
+    Keys that lie inside a segment are done in the sorted pass.  For a key that crosses
+    segments, each segment first tells what its steps do together, which gives the balance
+    that enters the next one; then every segment runs its steps again from there.  A
+    segment also says what it makes of an infinite balance, because a balance that overflows
+    stays infinite even where later factors would shrink it.
     """
-    base = df.withColumn("_r", factor.cast("double")).withColumn("_c", addend.cast("double"))
-    seg = segment(base, keys, order, num_partitions)
-    up = _local_window(keys).rowsBetween(Window.unboundedPreceding, -1)
-    down = Window.partitionBy(SEG, *keys).orderBy(F.col(MID).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    seg = (seg.withColumn("_pre", F.coalesce(F.product("_r").over(up), F.lit(1.0)))
-           .withColumn("_suf", F.coalesce(F.product("_r").over(down), F.lit(1.0))))
-    segs = (seg.groupBy(SEG, *keys)
-            .agg(F.product("_r").alias("_R"), F.sum(_scaled("_c", "_suf")).alias("_CL"),
-                 F.sum(_scaled("_c", "_pre")).alias("_CR")))
-    after = Window.partitionBy(*keys).orderBy(F.col(SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    segs = (segs.withColumn("_Rafter", F.coalesce(F.product("_R").over(after), F.lit(1.0)))
-            .withColumn("_Rbefore", F.coalesce(F.product("_R").over(before), F.lit(1.0))))
-    return (segs.groupBy(*keys)
-            .agg(F.sum(_scaled("_CL", "_Rafter")).alias("fold_left"),
-                 F.sum(_scaled("_CR", "_Rbefore")).alias("fold_right")))
+    steps = df.select("*", F.coalesce(factor.cast("double"), F.lit(1.0)).alias("_factor"),
+                      F.coalesce(addend.cast("double"), F.lit(0.0)).alias("_addend"))
+    steps = _sorted_ranges(steps, keys, order, num_partitions).select(*keys, "_factor", "_addend")
+    of_keys = [steps.schema[k] for k in keys]
+    fields = [T.StructField(SEG, T.IntegerType()), T.StructField(EDGE, T.IntegerType()), T.StructField("_left", T.DoubleType()),
+              T.StructField("_right", T.DoubleType()), T.StructField("_together", T.ArrayType(T.StringType()))]
+    fold, entering, replay = run_kernels.fold_runs, run_kernels.entering_balances, run_kernels.replay_runs
+    folded = checkpoint(steps.mapInArrow(lambda batches: fold(batches, keys), T.StructType(of_keys + fields)))
+
+    inside = F.col(EDGE) == run_kernels.INNER
+    # at most two rows for each segment
+    ends = folded.where(~inside & F.col("_together").isNotNull()).groupBy(*keys) \
+        .applyInArrow(entering, f"{SEG} int, {EDGE} int, _enter_left double, _enter_right double")
+    results = T.StructType([*of_keys, fields[0], *(T.StructField(name, T.ArrayType(T.DoubleType())) for name in ("_lefts", "_rights"))])
+    crossing = folded.where(~inside & F.col("_together").isNull()).drop("_together") \
+        .join(F.broadcast(ends), [SEG, EDGE]).mapInArrow(lambda batches: replay(batches, keys), results)
+
+    def through(segments: Column, ways: str) -> Column:
+        return F.aggregate(segments, F.lit(0.0), lambda b, at: F.when(F.isnan(b), b).when(b == math.inf, at[ways][1])
+                           .when(b == -math.inf, at[ways][2]).otherwise(at[ways][0]))
+
+    segments = F.array_sort(F.collect_list(F.struct(SEG, "_lefts", "_rights")))
+    return folded.where(inside).select(*keys, F.col("_left").alias("fold_left"), F.col("_right").alias("fold_right")) \
+        .unionByName(crossing.groupBy(*keys).agg(segments.alias("_segments")).select(
+            *keys, through(F.col("_segments"), "_lefts").alias("fold_left"),
+            through(F.reverse("_segments"), "_rights").alias("fold_right")))
 
 
 def running_sum(df: DataFrame, keys: list[str], order: Sequence, value: str, name: str,

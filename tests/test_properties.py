@@ -108,6 +108,39 @@ def test_affine_folds_match_sequential_loop(spark, skewed_rows):
         assert got[k]["fold_right"] == pytest.approx(right, rel=1e-9, abs=1e-9)
 
 
+def _fold(steps):
+    balance = 0.0
+    for factor, addend in steps:
+        balance = balance * factor + addend
+    return balance
+
+
+@pytest.mark.parametrize("steps", [
+    [(1.01, (-1) ** i * (i % 97)) for i in range(100_000)],               # overflows and stays infinite
+    [(1e200, c) for c in (5.0, -3.0, 2.0, -1.0)],
+    [(1.01 if i < 40_000 else 0.98, 5.0 - i % 9) for i in range(80_000)],  # overflows from one end, shrinks again
+    [(1.3 if i % 9000 < 3000 else 0.7, 1.0) for i in range(50_000)],      # large in between, never infinite from the left
+    [(-1.5, 2.0)] * 30_000 + [(0.0, 1.0)] * 3 + [(-0.5, 2.0)] * 20_000,    # infinity times zero is no number
+])
+def test_folds_of_a_long_sequence_match_a_loop_from_both_ends(spark, steps):
+    rows = [(1, at, 0, None, factor, float(addend)) for at, (factor, addend) in enumerate(steps)]
+    rows += [(key, 0, 0, None, 2.0, 3.0) for key in (None, 0, 2, 3)]
+    folds = {r["k"]: (r["fold_left"], r["fold_right"])
+             for r in Q.affine_folds(_df(spark, rows), ["k"], ["t"], F.col("r"), F.col("c"), num_partitions=8).collect()}
+    assert folds.pop(1) == pytest.approx((_fold(steps), _fold(steps[::-1])), rel=1e-9, nan_ok=True)
+    assert folds == dict.fromkeys((None, 0, 2, 3), (3.0, 3.0))
+
+
+def test_order_check_shuffles_the_rows_once(spark):
+    rows = [(at % 3 if at % 4 else 9, at, at, None, 1.0, 0.0) for at in range(4000)]
+    checked = Q.adjacent_violations(_df(spark, rows), ["k"], ["t"], "id", lambda a, b: a < b, num_partitions=7)
+    assert {r["k"]: (r["violations"], r["rows"]) for r in checked.collect()} == {0: (0, 1000), 1: (0, 1000), 2: (0, 1000), 9: (0, 1000)}
+    plan = checked._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    exchanges = plan.split("== Initial Plan ==")[-1].count("Exchange rangepartitioning")
+    below = plan.split("== Initial Plan ==")[-1].split("MapInArrow")[-1]
+    assert exchanges == 1 and below.count("Exchange") == 1
+
+
 def test_positions_with_null_keys_and_one_shuffle_of_the_rows(spark):
     """A null key is a key like any other, and only the small edge table joins the written rows."""
     rows = [(None if i % 3 else i % 7, i, i, None, 1.0, 0.0) for i in range(3000)]

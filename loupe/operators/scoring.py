@@ -1,9 +1,9 @@
 """Scoring rows with isolation-forest models.
 
-Models must pass :func:`loupe.operators.model_tables.model_check`; a faulty one is
-refused.  The nodes of a valid model become dense arrays, which are broadcast, and each
-task walks its Arrow batches through all trees with NumPy (``mapInArrow``): one pass over
-the data and no shuffle.
+Models must keep the rules of :func:`loupe.operators.model_tables.model_check`; a faulty one
+is refused.  The nodes of a valid model become arrays with one place for each node, which
+are broadcast, and each task walks its Arrow batches through all trees with NumPy
+(``mapInArrow``): one pass over the data and no shuffle.
 
 A forest of any size is scored this way.  Its trees are split into groups of at most
 about ``GROUP_NODES`` nodes, so neither the driver nor a task holds more than one group.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loupe.functions.costs import leaf_adjustment_np, normaliser
-from loupe.operators import model_tables, walk_kernels
+from loupe.operators import walk_kernels
 from loupe.session import checkpoint
 
 # Ship the batch kernels by value so workers need NumPy and PyArrow only.
@@ -56,16 +56,6 @@ class ForestSet:
         raise KeyError(model_id)
 
 
-def check_models(models: DataFrame, nodes: DataFrame) -> None:
-    """Refuse models that fail validation or hold more nodes than their settings allow (:class:`FaultyModelError`)."""
-    most = F.col("num_trees") * (F.pow(F.lit(2.0), F.col("max_height") + 1) - 1)
-    checked = model_tables.model_check(models, nodes).join(models.select("model_id", most.alias("most")), "model_id")
-    bad = checked.where(~F.coalesce(F.col("ok") & (F.col("nodes") <= F.col("most")), F.lit(False)))
-    ids = sorted(r["model_id"] for r in bad.select("model_id").distinct().collect())
-    if ids:
-        raise FaultyModelError(f"models {ids} fail validation; refusing to score with them")
-
-
 def load_forests(models: DataFrame, nodes: DataFrame, model_ids=None, group_nodes: int = GROUP_NODES) -> ForestSet:
     """Validate saved models (all when ``model_ids`` is None) and broadcast their trees group by group."""
     if model_ids is not None:
@@ -77,22 +67,25 @@ def load_forests(models: DataFrame, nodes: DataFrame, model_ids=None, group_node
     missing = set(wanted if model_ids is not None else []) - {m["model_id"] for m in settings}
     if missing:
         raise KeyError(f"no saved model with id {sorted(missing)}")
-    check_models(models, nodes)
-    most = sum(m["num_trees"] * (2 ** (m["max_height"] + 1) - 1) for m in settings)
-    count = max(1, math.ceil(most / group_nodes))
-    picked = nodes.select("model_id", "tree_id", "node_id", "size", F.coalesce("feature", F.lit(-1)).alias("feature"),
-                          F.coalesce("threshold", F.lit(0.0)).alias("threshold"))
-    context = nodes.sparkSession.sparkContext
-    groups = []
+    count = max(1, math.ceil(nodes.count() / group_nodes))
+    none, unknown = F.lit(-1), F.lit(float("nan"))
+    picked = nodes.select("model_id", "tree_id", "node_id", F.coalesce("parent_id", F.lit(0)).alias("parent_id"), F.coalesce("depth", none).alias("depth"),
+                          F.coalesce("size", none).alias("size"), F.col("feature").isNotNull().alias("branch"), F.coalesce("feature", none).alias("feature"),
+                          *(F.coalesce(name, unknown).alias(name) for name in ("threshold", "lo", "hi")))
+    groups, found = [], {m["model_id"]: 0 for m in settings}
     for group in range(count):
-        table = picked.where(F.pmod("tree_id", F.lit(count)) == group).toArrow()
+        table = (picked.where(F.pmod("tree_id", F.lit(count)) == group) if count > 1 else picked).toArrow()
         columns = {name: table[name].to_numpy() for name in table.column_names}
         trees = []
         for m in settings:
             mine = columns["model_id"] == m["model_id"]
             if mine.any():
-                trees.append(m | _arrays(m, {name: values[mine] for name, values in columns.items()}))
-        groups.append(context.broadcast(trees))
+                trees.append(m | compact_trees(m, {name: values[mine] for name, values in columns.items()}))
+                found[m["model_id"]] += len(trees[-1]["tree_ids"])
+        groups.append(nodes.sparkSession.sparkContext.broadcast(trees))
+    short = [m["model_id"] for m in settings if found[m["model_id"]] != m["num_trees"]]
+    if short:
+        raise FaultyModelError(f"models {short} don't have all their trees; refusing to score with them")
     return ForestSet(settings, groups)
 
 
@@ -105,18 +98,39 @@ def _settings(m) -> dict:
     }
 
 
-def _arrays(m: dict, nodes: dict[str, np.ndarray]) -> dict:
-    """One row for each tree and one column for each node id; -1 as feature marks leaves and absent nodes."""
+def compact_trees(m: dict, nodes: dict[str, np.ndarray]) -> dict:
+    """The nodes that exist, tree by tree in the order of their ids, each branch with the place of its left child.
+
+    The right child stands next to the left one.  -1 as feature marks leaves.  Nodes that break a rule of
+    :func:`loupe.operators.model_tables.model_check` raise a :class:`FaultyModelError`.
+    """
     tree_ids, tree = np.unique(nodes["tree_id"], return_inverse=True)
-    width = 2 * int(nodes["node_id"].max()) + 2
-    feature = np.full((len(tree_ids), width), -1, dtype=np.int64)
-    threshold = np.zeros((len(tree_ids), width))
-    size = np.zeros((len(tree_ids), width), dtype=np.int64)
-    for array, name in ((feature, "feature"), (threshold, "threshold"), (size, "size")):
-        array[tree, nodes["node_id"]] = nodes[name]
-    return {"tree_ids": tree_ids.astype(np.int64), "feature": feature, "threshold": threshold, "size": size,
-            "adjustment": leaf_adjustment_np(size, m["mode"]),
-            "max_steps": int(max(m["max_height"], int(math.log2(width))) + 1)}
+    ids, rank = np.unique(nodes["node_id"], return_inverse=True)
+    order = np.argsort(tree * len(ids) + rank)
+    nodes = {name: values[order] for name, values in nodes.items()}
+    tree, node, branch, size, depth = tree[order], nodes["node_id"], nodes["branch"], nodes["size"], nodes["depth"]
+    places = tree * len(ids) + rank[order]
+
+    def place_of(node_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the given nodes of the same trees stand, and whether they exist."""
+        wanted = np.minimum(np.searchsorted(ids, node_ids), len(ids) - 1)
+        place = np.minimum(np.searchsorted(places, tree * len(ids) + wanted), len(places) - 1)
+        return place, (node[place] == node_ids) & (tree[place] == tree)
+
+    parent, linked = place_of(node // 2)
+    left, has_left = place_of(2 * node)
+    right, has_right = place_of(2 * node + 1)
+    root = node == 1
+    sound = np.where(root, (nodes["parent_id"] == 0) & (depth == 0), linked & (nodes["parent_id"] == node // 2) & (depth == depth[parent] + 1))
+    whole = has_left & has_right & (size[left] + size[right] == size) & (nodes["feature"] >= 0) & (nodes["feature"] < len(m["feature_names"])) \
+        & (nodes["threshold"] >= nodes["lo"]) & (nodes["threshold"] <= nodes["hi"])
+    sound &= (depth <= m["max_height"]) & (~branch | whole)
+    sound[1:] &= places[1:] != places[:-1]
+    if not sound.all() or root.sum() != len(tree_ids):
+        raise FaultyModelError(f"model {m['model_id']} fails validation; refusing to score with it")
+    return {"tree_ids": tree_ids.astype(np.int64), "roots": np.flatnonzero(root), "node_id": node, "left": left,
+            "feature": nodes["feature"].astype(np.int64), "threshold": nodes["threshold"], "size": size,
+            "adjustment": leaf_adjustment_np(size, m["mode"]), "max_steps": int(depth.max()) + 1}
 
 
 def _inputs(df: DataFrame, forests: ForestSet, keep: list[str], model_column: str | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
 """Vectorised tree walks over Arrow batches (run inside Python workers).
 
-A forest is held as dense per-tree arrays indexed by node id: ``feature``
-(-1 on leaves and absent nodes), ``threshold`` and ``adjustment`` (leaf
-adjustment by leaf size; absent nodes count as empty leaves).  One walk moves
-every row of a batch through every tree at once, one level per step, so the
-cost is O(levels) NumPy operations per batch rather than per row.
+A forest is held as arrays with one place for each node that exists: ``feature`` (-1 on
+leaves), ``threshold``, ``left`` (the left child's place; the right one is next to it) and
+``adjustment`` (by leaf size).  One walk moves every row of a batch through every tree
+at once, one level per step, so the cost is O(levels) NumPy operations per batch rather
+than per row.
 
 This module only needs NumPy and PyArrow, so it is shipped to workers by value.
 """
@@ -24,42 +24,33 @@ def feature_matrix(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
                             for c in columns])
 
 
-def walk(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, max_steps: int,
-         record: bool = False):
-    """Route every row through every tree.
+def walk(x: np.ndarray, m: dict, record: bool = False):
+    """Route every row through every tree of ``m``.
 
-    Returns ``(leaf, moves)`` of shape (trees, rows), and when ``record`` is set
-    the node visited at each step, shape (steps + 1, trees, rows).  Lookups are
-    flat ``take`` calls on raveled arrays (tree offset + node id).
+    Returns ``(leaf, moves)`` of shape (trees, rows), with the leaf's place in the node arrays, and
+    when ``record`` is set the place visited at each step, shape (steps + 1, trees, rows).
     """
-    trees, width = feature.shape
     n, d = x.shape
-    node = np.ones((trees, n), dtype=np.int64)
-    moves = np.zeros((trees, n), dtype=np.int32)
-    tree_base = (np.arange(trees, dtype=np.int64) * width)[:, None]
+    place = np.repeat(m["roots"][:, None], n, axis=1)
+    moves = np.zeros(place.shape, dtype=np.int32)
     row_base = (np.arange(n, dtype=np.int64) * max(d, 1))[None, :]
-    feat_flat, thr_flat, x_flat = feature.ravel(), threshold.ravel(), x.ravel()
-    visited = [node.copy()] if record else None
-    for _ in range(max_steps):
-        idx = tree_base + node
-        f = np.take(feat_flat, idx)
+    x_flat = x.ravel() if d else np.zeros(n)
+    visited = [place] if record else None
+    for _ in range(m["max_steps"]):
+        f = np.take(m["feature"], place)
         active = f >= 0
         if not active.any():
             break
-        if d:
-            v = np.take(x_flat, row_base + np.clip(f, 0, d - 1))
-        else:
-            v = np.zeros(node.shape)
-        right = ~(v < np.take(thr_flat, idx))
-        node = np.where(active, 2 * node + right, node)
+        right = ~(np.take(x_flat, row_base + np.maximum(f, 0)) < np.take(m["threshold"], place))
+        place = np.where(active, np.take(m["left"], place) + right, place)
         moves += active
         if record:
-            visited.append(node.copy())
-    return node, moves, (np.stack(visited) if record else None)
+            visited.append(place)
+    return place, moves, (np.stack(visited) if record else None)
 
 
 #: Most array cells (trees x rows, or trees x rows x steps) handled at once, whatever the forest's size.
-MAX_BLOCK = 2_000_000
+MAX_BLOCK = 100_000
 
 #: Batch column with the id of the only model that scores a row.
 OWN_MODEL = "_own_model"
@@ -102,9 +93,8 @@ def score_batches(batches, models: list[dict], keep: list[str]):
     for m, batch in blocks(batches, models):
         n = batch.num_rows
         x = feature_matrix(batch, m["columns"])
-        leaf, moves, _ = walk(x, m["feature"], m["threshold"], m["max_steps"])
-        tix = np.arange(leaf.shape[0])[:, None]
-        path = moves + m["adjustment"][tix, leaf]
+        leaf, moves, _ = walk(x, m)
+        path = moves + m["adjustment"][leaf]
         mean_path = canonical_mean(path)
         score = np.power(2.0, -mean_path / m["normaliser"]) if m["normaliser"] > 0 else np.full(n, np.nan)
         ok = finite_rows(x)
@@ -118,9 +108,9 @@ def path_list_batches(batches, models: list[dict], keep: list[str]):
     """mapInArrow body: one row per input row and model with the path lengths of these trees (NaN for non-finite features)."""
     for m, batch in blocks(batches, models):
         x = feature_matrix(batch, m["columns"])
-        leaf, moves, _ = walk(x, m["feature"], m["threshold"], m["max_steps"])
+        leaf, moves, _ = walk(x, m)
         trees, n = leaf.shape
-        path = moves + m["adjustment"][np.arange(trees)[:, None], leaf]
+        path = moves + m["adjustment"][leaf]
         path[:, ~finite_rows(x)] = np.nan
         lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * trees), pa.array(path.T.ravel()))
         yield pa.RecordBatch.from_arrays(
@@ -139,15 +129,14 @@ def path_batches(batches, models: list[dict], keep: list[str]):
         if not ok.any():
             continue
         idx = np.nonzero(ok)[0]
-        leaf, moves, _ = walk(x[idx], m["feature"], m["threshold"], m["max_steps"])
+        leaf, moves, _ = walk(x[idx], m)
         trees = leaf.shape[0]
-        tix = np.arange(trees)[:, None]
-        path = moves + m["adjustment"][tix, leaf]
+        path = moves + m["adjustment"][leaf]
         take = pa.array(np.tile(idx, trees))
         cols = [batch.column(k).take(take) for k in keep]
         cols += [pa.array(np.full(trees * len(idx), m["model_id"], dtype=np.int32)),
                  pa.array(np.repeat(m["tree_ids"], len(idx)).astype(np.int32)),
-                 pa.array(leaf.reshape(-1)), pa.array(moves.reshape(-1).astype(np.int32)),
+                 pa.array(m["node_id"][leaf.reshape(-1)]), pa.array(moves.reshape(-1).astype(np.int32)),
                  pa.array(path.reshape(-1).astype(np.float64))]
         yield pa.RecordBatch.from_arrays(cols, names=keep + ["model_id", "tree_id", "leaf_id", "moves", "path"])
 
@@ -156,26 +145,26 @@ def trace_batches(batches, models: list[dict], keep: list[str]):
     """mapInArrow body: every node visited by every row in every tree, root first."""
     for m, batch in blocks(batches, models, steps=True):
         x = feature_matrix(batch, m["columns"])
-        _, moves, visited = walk(x, m["feature"], m["threshold"], m["max_steps"], record=True)
+        _, moves, visited = walk(x, m, record=True)
         steps, trees, n = visited.shape
         s_ix, t_ix, r_ix = np.meshgrid(np.arange(steps), np.arange(trees), np.arange(n), indexing="ij")
         live = s_ix <= moves[None, :, :]
         s, t, r = s_ix[live], t_ix[live], r_ix[live]
         node = visited[s, t, r]
-        feat = m["feature"][t, node]
+        feat = m["feature"][node]
         is_branch = feat >= 0
         names = np.array(list(m["feature_names"]) + [None], dtype=object)
         fname = names[np.where(is_branch, np.clip(feat, 0, len(m["feature_names"]) - 1), len(names) - 1)]
         value = np.where(is_branch, x[r, np.clip(feat, 0, max(x.shape[1], 1) - 1)] if x.shape[1] else 0.0, np.nan)
-        thr = m["threshold"][t, node]
+        thr = m["threshold"][node]
         nxt_step = np.minimum(s + 1, steps - 1)
-        went_right = visited[nxt_step, t, r] == 2 * node + 1
+        went_right = visited[nxt_step, t, r] == m["left"][node] + 1
         went = np.where(is_branch, np.where(went_right, "right", "left"), None).astype(object)
-        adj = m["adjustment"][t, node]
+        adj = m["adjustment"][node]
         cols = [batch.column(k).take(pa.array(r)) for k in keep]
         cols += [pa.array(np.full(len(s), m["model_id"], dtype=np.int32)),
                  pa.array(m["tree_ids"][t].astype(np.int32)), pa.array(s.astype(np.int32)),
-                 pa.array(node), pa.array(m["size"][t, node]),
+                 pa.array(m["node_id"][node]), pa.array(m["size"][node]),
                  pa.array(fname, type=pa.string()),
                  pa.array(thr, mask=~is_branch), pa.array(value, mask=~is_branch),
                  pa.array(went, type=pa.string()), pa.array(adj, mask=is_branch)]

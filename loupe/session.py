@@ -79,21 +79,6 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/loupe/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_small_input(df):
-    """Spread rows round-robin over the cores when a batch scan yields fewer partitions than cores.
-
-    CPU-heavy per-row work (regular-expression parsing, forest walks) on a
-    table stored as one Parquet row group would otherwise run in one task.
-    Large inputs already arrive in many partitions and are left untouched, so
-    this never adds a shuffle at scale.  Use it on plain table scans: counting
-    the partitions of a plan that contains a shuffle would run that shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Path of a standard table (one Parquet file or folder per table)."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -102,8 +87,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read a standard table; Catalyst prunes columns and pushes filters to the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str):
-    """A standard table for CPU-heavy per-row work, spread over the cores if its scan is narrow."""
-    return spread_small_input(read_table(spark, data_dir, name))

@@ -13,6 +13,7 @@ from loupe.operators import forest as FO
 from loupe.operators import model_tables as MT
 from loupe.operators import scoring as SC
 from loupe.operators import sequences as Q
+from loupe.operators.model_tables import model_check
 
 
 def test_csv_round_trip_matches_python_writer(spark):
@@ -251,20 +252,14 @@ def test_forest_small_inputs(spark):
         FO.fit_isolation_forest(tiny.limit(2), ["a"], ["id"])
 
 
-def test_scoring_plan_has_no_shuffle(spark, sf001):
-    """With an input already spread over the cores, scoring is one narrow pass over the scan."""
+def test_scoring_the_applicants_has_no_shuffle(spark, sf001):
+    """However many tasks the scan has, scoring is one narrow pass over it."""
+    from loupe.plans.scoring import applicant_scores
     from loupe.session import read_table
-    models, nodes = read_table(spark, sf001, "forest_models"), read_table(spark, sf001, "forest_nodes")
-    cores = spark.sparkContext.defaultParallelism
-    rows = spark.range(0, 5000, numPartitions=cores).select(
-        F.col("id").alias("applicant_id"), *[(F.col("id") % 7).cast("double").alias(c) for c in
-                                             ["util_ratio", "age_years", "past_due_30", "debt_ratio", "income_stated",
-                                              "open_accounts", "past_due_90", "mortgages", "past_due_60",
-                                              "dependents"]])
-    scored = SC.score(rows, SC.load_forests(models, nodes), ["applicant_id"])
+    scored = applicant_scores(spark, sf001)
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "MapInArrow" in plan
-    assert scored.count() == 5000 * 4
+    assert scored.count() == 4 * read_table(spark, sf001, "applicants").count()
 
 
 def test_training_job_count_does_not_grow_with_trees(spark, planted):
@@ -314,7 +309,7 @@ def _with_odd_rows(spark, folder):
 
 def test_groups_of_trees_give_the_same_results(spark, sf001, saved):
     rows = _with_odd_rows(spark, sf001)
-    one, several = SC.load_forests(*saved, [1, 2]), SC.load_forests(*saved, [1, 2], group_nodes=2_000)
+    one, several = SC.load_forests(*saved, [1, 2]), SC.load_forests(*saved, [1, 2], group_nodes=200)
     assert len(one.groups) == 1 and len(several.groups) > 1
     for walk in (SC.score, SC.path_lengths, SC.trace):
         whole, parts = ([tuple(r) for r in walk(rows, forests, ["applicant_id"]).collect()] for forests in (one, several))
@@ -324,7 +319,7 @@ def test_groups_of_trees_give_the_same_results(spark, sf001, saved):
             assert a == pytest.approx(b, abs=1e-12, nan_ok=True)
 
 
-@pytest.mark.parametrize("group_nodes", [2_000, SC.GROUP_NODES])
+@pytest.mark.parametrize("group_nodes", [200, SC.GROUP_NODES])
 def test_faulty_model_is_refused_at_any_group_size(saved, group_nodes):
     models, nodes = saved
     broken = nodes.where("NOT (model_id = 2 AND tree_id = 1 AND node_id = 2)")
@@ -333,6 +328,45 @@ def test_faulty_model_is_refused_at_any_group_size(saved, group_nodes):
     SC.load_forests(models, broken, [1], group_nodes=group_nodes)
 
 
+@pytest.mark.parametrize("change", [
+    "IF(node_id = 3, 1, parent_id) AS parent_id", "IF(node_id = 1, 5, parent_id) AS parent_id", "IF(node_id = 2, 7, parent_id) AS parent_id",
+    "IF(node_id = 2, depth + 1, depth) AS depth", "IF(node_id = 1, size + 1, size) AS size", "IF(node_id = 1, 99, feature) AS feature",
+    "IF(node_id = 1, -1, feature) AS feature", "IF(node_id = 1, hi + 1, threshold) AS threshold", "IF(node_id = 1, NULL, lo) AS lo",
+    "IF(node_id = 1, NULL, size) AS size", "IF(tree_id = 0, 1000, tree_id) AS tree_id", "IF(tree_id = 0, 1, tree_id) AS tree_id"])
+def test_scoring_refuses_what_the_model_check_reports(saved, change):
+    models, nodes = saved
+    name = change.split()[-1]
+    changed = nodes.selectExpr(*(change if column == name else column for column in nodes.columns))
+    sound = model_check(models, changed).where("model_id = 2").first()["ok"]
+    if sound:
+        SC.load_forests(models, changed, [2])
+    else:
+        with pytest.raises(SC.FaultyModelError):
+            SC.load_forests(models, changed, [2])
+
+
+def test_deep_trees_are_scored_in_one_pass(spark):
+    """One far value after another is split off, so that trees are as deep as their limit and hold few nodes."""
+    depth, trees = 40, 100
+    nodes = []
+    for tree in range(trees):
+        for level in range(depth):
+            node = 2 ** (level + 1) - 1  # always to the right
+            nodes += [(1, tree, node, node // 2 or None, level, 256 - level, 0, level + 0.5, 0.0, 300.0),
+                      (1, tree, 2 * node, node, level + 1, 1, None, None, None, None)]
+        node = 2 ** (depth + 1) - 1
+        nodes.append((1, tree, node, node // 2, depth, 256 - depth, None, None, None, None))
+    nodes = spark.createDataFrame(nodes, "model_id int, tree_id int, node_id long, parent_id long, depth int, size long, feature int, threshold double, lo double, hi double")
+    models = spark.createDataFrame([(1, "standard", 1, trees, 256, depth, 256, ["x"])],
+                                   "model_id int, mode string, seed long, num_trees int, sample_size int, max_height int, n_train long, feature_names array<string>")
+    forests = SC.load_forests(models, nodes)
+    assert len(forests.groups) == 1 and sum(len(m["node_id"]) for m in forests.groups[0].value) == nodes.count()
+    rows = spark.range(0, 60).selectExpr("id", "CAST(id AS double) AS x")
+    found = SC.path_lengths(rows, forests, ["id"]).groupBy("id").agg(F.min("moves").alias("least"), F.max("moves").alias("most"), F.max("leaf_id").alias("leaf")).collect()
+    assert {r["id"]: (r["least"], r["most"], r["leaf"]) for r in found} == {
+        x: (x + 1, x + 1, 2 ** (x + 2) - 2) if x < depth else (depth, depth, 2 ** (depth + 1) - 1) for x in range(60)}
+
+
 def test_rows_scored_by_their_own_model_only(spark, sf001, saved):
     rows = _with_odd_rows(spark, sf001).withColumn("mine", F.pmod("applicant_id", F.lit(3)).cast("int"))
     forests = SC.load_forests(*saved, [1, 2])

@@ -1,9 +1,12 @@
 """Worked hierarchy and missing-value examples on small tables built here."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from loupe.operators import cleaning as CL
+from loupe.operators import hierarchy as H
 from loupe.plans import branches as B
 
 BRANCH_SCHEMA = ("unit_id long, parent_id long, network_id int, unit_name string, unit_level string, "
@@ -43,6 +46,36 @@ def test_rollup_and_paths(spark, network):
     assert paths[11] == (1, 4, [1, 2, 5, 11]) and paths[20] == (20, 1, [20]) and paths[31] == (30, 2, [30, 31])
 
 
+def test_long_chain_takes_few_rounds(spark):
+    depth = 20_000
+    units = spark.range(depth).selectExpr("id AS unit_id", "IF(id = 0, NULL, id - 1) AS parent_id")
+    found = H.climb(units)
+    assert len(found.jumps) < 20
+    assert found.units.where("level <> unit_id + 1 OR root_id <> 0").isEmpty() and found.units.count() == depth
+    sums = H.rollup(found, spark.createDataFrame([(10, 1, 5), (depth - 1, 1, 7), (depth - 1, 2, 9)], "unit_id long, month int, n long"), ["n"], ["month"])
+    assert sums.count() == 2 * depth and sums.where("month = 2 AND n <> 9 OR month = 1 AND n <> IF(unit_id <= 10, 12, 7)").isEmpty()
+
+
+def test_rollup_of_random_trees(spark):
+    rng = random.Random(4)
+    parents = {at: rng.randrange(max(0, at - 4), at) if at % 97 else None for at in range(400)}
+    parents |= {1000: 1001, 1001: 1002, 1002: 1000, 1003: 1000}  # a cycle and a unit below it
+    held = {at: rng.randrange(100) for at in parents if at % 3}
+    found = H.climb(spark.createDataFrame(list(parents.items()), "unit_id long, parent_id long"), with_path=True)
+    paths = {r["unit_id"]: r["path"] for r in found.units.collect()}
+    expected = {}
+    for at in range(400):
+        path = [at]
+        while parents[path[0]] is not None:
+            path.insert(0, parents[path[0]])
+        assert paths.pop(at) == path
+        for above in path:
+            expected[above] = expected.get(above, 0) + held.get(at, 0)
+    assert not paths
+    facts = spark.createDataFrame(list(held.items()), "unit_id long, n long")
+    assert {r["unit_id"]: r["n"] for r in H.rollup_all(found, facts, ["n"]).collect()} == expected
+
+
 def test_map_leaves(spark, network):
     got = {r["unit_id"]: (r["is_leaf"], r["value"]) for r in B.tree_map_leaves(spark, network).collect()}
     assert got[10] == (True, 0.01) and got[1] == (False, None) and got[41] == (False, 4.0)

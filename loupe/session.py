@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -79,6 +80,20 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/loupe/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def make_once(spark: SparkSession, path: str, make: Callable[[str], None]) -> str:
+    """Let ``make`` write the folder ``path`` unless it exists; an unfinished folder never has that name."""
+    files = spark._jvm.org.apache.hadoop.fs
+    target = files.Path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(target):
+        # Readers skip names with an underscore, should another job have finished first.
+        unfinished = files.Path(target.getParent(), f"_{target.getName()}-{uuid.uuid4().hex[:12]}")
+        make(unfinished.toString())
+        if not system.exists(target):
+            system.rename(unfinished, target)
+    return path
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a standard table (one Parquet file or folder per table)."""
     return os.path.join(data_dir, f"{name}.parquet")

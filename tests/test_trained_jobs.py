@@ -1,13 +1,13 @@
 """Laws and brute-force checks of the jobs that train models on the tables."""
 
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from loupe.functions.costs import normaliser
-from loupe.plans import scoring, supervised, training
+from loupe.operators import classifiers
+from loupe.plans import intake, scoring, supervised, training
 from loupe.session import read_table
 
 
@@ -82,5 +82,47 @@ def test_early_warning_outcomes(spark, sf0001):
 def test_nothing_to_learn(spark, tmp_path):
     train = spark.createDataFrame([(0.0, 1.0), (0.0, 2.0)], "label double, x double")
     for rows, wanted in ((train, 0.0), (train.limit(0), None)):
-        out = supervised.with_probability(rows, train.select("x"), ["x"], os.path.join(tmp_path, "model"))
+        out = classifiers.with_probability(rows, train.select("x"), ["x"], 1, str(tmp_path))
         assert {r["probability"] for r in out.collect()} == {wanted}
+
+
+def test_second_prediction_trains_nothing(spark, sf0001, tmp_path, monkeypatch):
+    first = supervised.rf_predict(spark, sf0001, str(tmp_path / "models")).collect()
+    kept = sorted(path.name for path in (tmp_path / "models").iterdir())
+    apps = read_table(spark, sf0001, "applicants")
+    apps.where("applicant_id % 3 > 0").write.parquet(str(tmp_path / "fewer" / "applicants.parquet"))
+
+    def refuse(*_):
+        raise AssertionError("trains again")
+
+    monkeypatch.setattr(classifiers, "train", refuse)
+    assert sorted(supervised.rf_predict(spark, sf0001, str(tmp_path / "models")).collect()) == sorted(first)
+    assert supervised.rf_fit(spark, sf0001, str(tmp_path / "models")).count() == 10
+    assert sorted(path.name for path in (tmp_path / "models").iterdir()) == kept
+    with pytest.raises(AssertionError, match="trains again"):
+        supervised.rf_predict(spark, str(tmp_path / "fewer"), str(tmp_path / "models"))
+
+
+def test_risk_of_intake_lines(spark, sf0001, tmp_path, monkeypatch):
+    rows = supervised.intake_delinquency_risk(spark, sf0001, str(tmp_path)).collect()
+    accepted = {(r["file_name"], r["line_no"]): r for r in intake.intake_csv_to_features(spark, sf0001).collect()}
+    assert {(r["file_name"], r["line_no"]): (r["row_id"], r["label"]) for r in rows} == {at: (r["row_id"], r["label"]) for at, r in accepted.items()}
+    assert _auc([(r["probability"], r["label"]) for r in rows]) > 0.6
+    chances = {}
+    for r in rows:
+        chances.setdefault(tuple(accepted[r["file_name"], r["line_no"]]["features"]), set()).add(r["probability"])
+    assert all(len(found) == 1 for found in chances.values())
+    monkeypatch.setattr(classifiers, "train", None)
+    assert sorted(supervised.intake_delinquency_risk(spark, sf0001, str(tmp_path)).collect()) == sorted(rows)
+
+
+def test_deciding_feature_matters_most(spark, sf0001, tmp_path):
+    """Made-up outcomes that depend on the debt ratio alone, and one feature with a single value."""
+    apps = read_table(spark, sf0001, "applicants").withColumn("debt_ratio", F.rand(3)).withColumn("dependents", F.lit(1))
+    apps.withColumn("delinquent", (F.col("debt_ratio") > 0.6).cast("int")).write.parquet(str(tmp_path / "applicants.parquet"))
+    rows = {r["feature"]: r for r in supervised.classifier_feature_importance(spark, str(tmp_path)).collect()}
+    assert len(rows) == 10 and rows["dependents"]["loss"] == 0 and len({r["auc"] for r in rows.values()}) == 1
+    assert max(rows.values(), key=lambda r: r["loss"])["feature"] == "debt_ratio" and rows["debt_ratio"]["loss"] > 0.3
+    read_table(spark, sf0001, "applicants").withColumn("delinquent", F.lit(None).cast("int")).write.parquet(str(tmp_path / "none" / "applicants.parquet"))
+    none = supervised.classifier_feature_importance(spark, str(tmp_path / "none")).collect()
+    assert len(none) == 10 and all(r["auc"] is None and r["loss"] is None for r in none)

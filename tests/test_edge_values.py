@@ -29,6 +29,17 @@ def test_label_sum_counts_plain_decimals_only(spark, tmp_path):
     assert tuple(intake.sql_label_sum(spark, str(tmp_path)).first()) == (1.0, 1)
 
 
+@pytest.mark.parametrize("header", [
+    "id,delinquent,Delinquent", "id,delin`quent,x", "id,,_c1", "ID,id,_C1", "id,LINE_NO,_cells", "id,a.b,`", "id,_c2,,_C2_"])
+def test_label_sum_under_any_header(spark, tmp_path, header):
+    lines = [(1, header), (2, "1,1,0"), (3, "2,0.5,7"), (4, "3,NA,1")]  # made-up lines
+    spark.createDataFrame([("f.csv", number, line) for number, line in lines], "file_name string, line_no long, line string") \
+        .withColumn("received_at", F.lit("2024-01-01").cast("timestamp")).write.parquet(str(tmp_path / "intake_lines.parquet"))
+    assert tuple(intake.sql_label_sum(spark, str(tmp_path)).first()) == (1.5, 2)
+    names = [name.lower() for name in spark.table("intake_csv").columns]
+    assert len(set(names)) == len(names) == 2 + len(header.split(","))
+
+
 def test_products_with_zeros_and_overflow(spark):
     rows = [("zero", 1e200), ("zero", 1e200), ("zero", 0.0), ("infinite", math.inf), ("infinite", 0.0), ("plain", 2.0), ("plain", None), ("plain", 4.0)]
     found = {row["k"]: row["p"] for row in spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(sequences.product_of("v").alias("p")).collect()}

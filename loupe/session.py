@@ -86,8 +86,8 @@ def make_once(spark: SparkSession, path: str, make: Callable[[str], None]) -> st
     target = files.Path(path)
     system = target.getFileSystem(spark._jsc.hadoopConfiguration())
     if not system.exists(target):
-        # Readers skip names with an underscore, should another job have finished first.
-        unfinished = files.Path(target.getParent(), f"_{target.getName()}-{uuid.uuid4().hex[:12]}")
+        # Readers skip names that begin with a dot, so what a stopped job leaves does no harm.
+        unfinished = files.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex[:12]}")
         make(unfinished.toString())
         if not system.exists(target):
             system.rename(unfinished, target)

@@ -3,8 +3,8 @@
 Records may arrive in any order and however late.  The ids of counted payments
 stay in the state store, so a re-delivered record is never counted twice.
 Running totals are a stateful aggregation per account in update mode; each
-micro-batch appends only its updated accounts to an update log, exactly once,
-and readers keep the latest row per account.  Given a ``state_dir``, a job
+micro-batch writes only its updated accounts, and readers keep the newest row per
+account.  Given a ``state_dir``, a job
 continues from what an earlier call left there.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loupe.session import scratch_dir
-from loupe.streaming.common import read_state, read_stream, run_to_end, upsert_batches
+from loupe.streaming.common import keep_latest, read_batches, read_stream, run_to_end, write_batch
 
 
 def distinct_feed(records: DataFrame) -> DataFrame:
@@ -28,23 +28,30 @@ def run_totals(records: DataFrame, run: str) -> None:
                    F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("paid_total"),
                    F.count(F.when(F.col("days_late") > 0, 1)).cast("bigint").alias("late_records"),
                    F.max("loaded_at").alias("last_loaded_at")))
-    merge = upsert_batches(f"{run}/totals", ["account_id"])
-    run_to_end(totals.writeStream.outputMode("update").foreachBatch(merge), f"{run}/checkpoint")
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, f"{run}/totals", batch_id) and None),
+               f"{run}/checkpoint")
+
+
+TOTALS = "account_id bigint, records bigint, paid_total double, late_records bigint, last_loaded_at timestamp"
+
+
+def totals_table(spark: SparkSession, run: str) -> DataFrame:
+    """Each account's totals as its newest micro-batch left them."""
+    return keep_latest(read_batches(spark, f"{run}/totals", TOTALS), ["account_id"], ["batch"]).drop("batch")
 
 
 def stream_repayment_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running paid totals per account, each payment_id counted once."""
     run = state_dir or scratch_dir(spark, "stream-totals")
     run_totals(read_stream(spark, data_dir, "repayments"), run)
-    return read_state(spark, f"{run}/totals").select("account_id", "records", "paid_total", "late_records",
-                                                     "last_loaded_at")
+    return totals_table(spark, run)
 
 
-ALERT_COLUMNS = ["account_id", "payment_id", "installment_no", "days_late", "loaded_at"]
+ALERTS = "account_id bigint, payment_id bigint, installment_no bigint, days_late int, loaded_at timestamp"
 
 
-def alert_batches(state_path: str):
-    """foreachBatch body: each account's first late record of the batch, appended exactly once.
+def run_alerts(records: DataFrame, run: str, min_days: int = 90) -> None:
+    """Write each account's first late record, once.
 
     A batch adds an alert where the account has none yet, or replaces it where
     an earlier record arrives after a later one.
@@ -55,29 +62,25 @@ def alert_batches(state_path: str):
         first = (batch.groupBy("account_id")
                  .agg(F.min(F.struct("loaded_at", "payment_id", "installment_no", "days_late")).alias("_r"))
                  .select("account_id", "_r.payment_id", "_r.installment_no", "_r.days_late", "_r.loaded_at"))
-        alerts = read_state(batch.sparkSession, state_path)
-        if alerts is not None:
-            raised = alerts.select("account_id", feed_order.alias("_raised"))
-            first = (first.join(raised, "account_id", "left")
-                     .where(F.col("_raised").isNull() | (feed_order < F.col("_raised"))))
-        upsert_batches(state_path, ["account_id"])(first.select(*ALERT_COLUMNS), batch_id)
-    return emit
+        raised = read_batches(batch.sparkSession, f"{run}/alerts", ALERTS, before=batch_id) \
+            .groupBy("account_id").agg(F.min(feed_order).alias("_raised"))
+        new = first.join(raised, "account_id", "left").where(F.col("_raised").isNull() | (feed_order < F.col("_raised")))
+        write_batch(new.drop("_raised"), f"{run}/alerts", batch_id)
 
-
-def run_alerts(records: DataFrame, run: str, min_days: int = 90) -> None:
     late = records.where(F.col("days_late") >= min_days)
-    run_to_end(late.writeStream.foreachBatch(alert_batches(f"{run}/alerts")), f"{run}/checkpoint")
+    run_to_end(late.writeStream.foreachBatch(emit), f"{run}/checkpoint")
+
+
+def alerts_table(spark: SparkSession, run: str) -> DataFrame:
+    """Each account's alert: of replaced ones the newest."""
+    return keep_latest(read_batches(spark, f"{run}/alerts", ALERTS), ["account_id"], ["batch"]).drop("batch")
 
 
 def stream_late_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """One alert per account: its first record 90 or more days late in feed order."""
     run = state_dir or scratch_dir(spark, "stream-alerts")
     run_alerts(read_stream(spark, data_dir, "repayments"), run)
-    alerts = read_state(spark, f"{run}/alerts")
-    if alerts is None:
-        return spark.createDataFrame([], "account_id bigint, payment_id bigint, installment_no bigint, "
-                                         "days_late int, loaded_at timestamp")
-    return alerts.select(*ALERT_COLUMNS)
+    return alerts_table(spark, run)
 
 
 ACCOUNT_RUNNING_TOTALS_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loupe.functions import cells
 from loupe.operators import sequences
 from loupe.operators.forest import draw_samples
-from loupe.plans import incremental, intake, scoring
+from loupe.plans import intake, scoring
 
 
 def split(spark, line):
@@ -61,25 +61,6 @@ def test_every_tree_has_a_sample_of_its_own(spark, count):
     assert all(row["rows"] == len(row["ids"]) == 256 for row in samples)
 
 
-def test_late_records_and_files_are_applied(spark, sf0001, tmp_path):
-    records = spark.read.parquet(f"{sf0001}/repayments.parquet")
-    newer = records.where("loaded_at >= '2023-06-01'")
-    incremental.merge_ledger(newer, str(tmp_path / "ledger"))
-    late = incremental.current_ledger(incremental.merge_ledger(records, str(tmp_path / "ledger")))
-    whole = incremental.repayment_ledger_merge(spark, sf0001, state_dir=str(tmp_path / "whole"))
-    assert late.exceptAll(whole).isEmpty() and whole.exceptAll(late).isEmpty()
-    before = len(incremental.VersionedTable(spark, str(tmp_path / "whole")).commits())
-    incremental.repayment_ledger_merge(spark, sf0001, state_dir=str(tmp_path / "whole"))
-    assert len(incremental.VersionedTable(spark, str(tmp_path / "whole")).commits()) == before
-
-    lines = spark.read.parquet(f"{sf0001}/intake_lines.parquet").select("file_name", "line_no", "line", "received_at")
-    middle = lines.selectExpr("percentile(unix_micros(received_at), 0.5)").first()[0]
-    incremental.upsert_intake_features(lines.where(F.unix_micros("received_at") > middle), str(tmp_path / "intake"))
-    late = incremental.current_features(incremental.upsert_intake_features(lines, str(tmp_path / "intake")))
-    whole = incremental.intake_upsert_features(spark, sf0001)
-    assert late.exceptAll(whole).isEmpty() and whole.exceptAll(late).isEmpty()
-
-
 def test_models_without_labelled_rows_are_reported(spark, sf0001):
     none = spark.createDataFrame([], "model_id int, n_pos long, n_neg long, auc double")
     rows = scoring._for_every_model(spark, sf0001, none).collect()

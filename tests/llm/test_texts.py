@@ -133,8 +133,8 @@ def test_wrapped_and_several_licences_are_found(spark):
 def test_language_model_prefers_the_language_it_saw(spark):
     rng = random.Random(8)
     rows = [(at, sentence(rng, 150), "en", "s", 0) for at in range(150)]
-    docs = documents(spark, rows)
-    alphabet, network = language_model.fit(docs.coalesce(1), stride=3)
+    docs = documents(spark, rows * 20)  # trained as the corpus job does
+    alphabet, network = language_model.fit(docs.coalesce(1))
     shuffled = ["".join(rng.sample(text, len(text))) for _, text, *_ in rows[:40]]
     odd = [(1000 + at, text, "en", "s", 0) for at, text in enumerate(shuffled)] + odd_documents()[60:]
     found = language_model.score(documents(spark, rows[:40] + odd), alphabet, network).collect()
@@ -163,7 +163,8 @@ def test_language_model_scores_equal_a_plain_computation():
     side = language_model.SIDE
     texts = ["", "a", "Cab é?", "bb" * 30]
     column = pa.array(texts)
-    embedded, offset, output, bias = language_model._unpack(network)
+    embedded, offset, output, bias, group_output, group_bias = language_model._unpack(network, len(alphabet) + 2)
+    width = len(output) // len(group_output) + (len(output) % len(group_output) > 0)
     _, _, data, offsets = next(language_model.text_blocks(column))
     sizes, sums = language_model.Scorer(alphabet, network).sums(data, offsets)
     for text, size, found in zip(texts, sizes, sums, strict=True):
@@ -171,6 +172,9 @@ def test_language_model_scores_equal_a_plain_computation():
         total = 0.0
         for at in range(side, len(symbols) - side):
             around = [*symbols[at - side:at], *symbols[at + 1:at + 1 + side]]
-            logits = np.maximum(offset + sum(embedded[place][symbol] for place, symbol in enumerate(around)), 0) @ output + bias
-            total += logits[symbols[at]] - np.log(np.exp(logits).sum())
+            hidden = np.maximum(offset + sum(embedded[place][symbol] for place, symbol in enumerate(around)), 0)
+            groups, logits = np.exp(group_output @ hidden + group_bias), np.exp(output @ hidden + bias)
+            chances = [groups[symbol // width] / groups.sum() * logits[symbol] / logits[symbol // width * width:][:width].sum() for symbol in range(len(output))]
+            assert sum(chances) == pytest.approx(1, abs=1e-5)
+            total += np.log(chances[symbols[at]])
         assert size == len(text) and found == pytest.approx(total, abs=1e-3)

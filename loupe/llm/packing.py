@@ -1,15 +1,16 @@
 """Packing documents into training sequences of equal length.
 
 A document is its token ids and one closing id.  Whole sequences are cut off its front,
-and the rest is cut into near-equal pieces.  The pieces of a few hundred documents at a
-time are shared out by Karmarkar-Karp differencing: partial partitions are merged, the
+and the rest is cut into near-equal pieces.  The pieces that fill a few hundred sequences at
+a time are shared out by Karmarkar-Karp differencing: partial partitions are merged, the
 most uneven first, the fullest window of one with the emptiest of the other.  Windows
 come out nearly equal; if the fullest still exceeds the length, there is one window more.
 
 Documents are packed where they are read, without a shuffle.
 
 Odd rows: a null text counts as an empty one, which still has its closing id.  Ids may
-be null or repeat; each row is a document.
+be null or repeat; each row is a document.  An empty table gives an empty result.  A very
+long text must fit into its task's memory, about 60 times over.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ from loupe.session import read_table
 
 LENGTH = 2048
 CLOSING_ID = 1
-#: Longest piece of a document's rest, and documents that are packed together.
+#: Longest piece of a document's rest, and sequences whose pieces are packed together.
 LONGEST_PIECE = 512
-GROUP = 512
+GROUP_SEQUENCES = 200
 
 
 def differencing(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -103,13 +104,14 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = LENGTH,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(vocabulary.value)
         # Sequences are numbered within the task, above its number, so that no two tasks share one.
-        group, number = [], TaskContext.get().partitionId() << 33
+        group, held, number = [], 0, TaskContext.get().partitionId() << 33
         for batch in batches:
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
                 group.append((doc, np.append(ids, np.uint32(closing_id))))
-                if len(group) == GROUP:
+                held += len(group[-1][1])
+                if held >= GROUP_SEQUENCES * length:
                     packed, number = pack(group, number)
-                    group = []
+                    group, held = [], 0
                     yield packed
         if group:
             yield pack(group, number)[0]

@@ -1,5 +1,6 @@
 """Source mixing, sequence packing and training order: exact counts, round trips and bounds."""
 
+import json
 import os
 import re
 from collections import defaultdict
@@ -11,8 +12,9 @@ from tokenizers import Tokenizer
 
 from loupe.llm.mixing import draw_documents, mixed_documents, split_quotas, target_sizes
 from loupe.llm.packing import differencing, pack_documents, share_out
-from loupe.llm.tokens import Encoder, read_vocabulary, vocabulary_file
-from loupe.llm.training_order import order_sequences, permute, read_shards, write_shards
+from loupe.llm.text_arrays import hash_exact_spans
+from loupe.llm.tokens import Encoder, read_vocabulary, shared_encoder, vocabulary_file
+from loupe.llm.training_order import order_sequences, ordered_corpus, permute, read_shards, write_shards
 from tests.llm.helpers import documents, odd_documents
 
 
@@ -67,6 +69,37 @@ def test_ids_equal_those_of_the_tokenizers_library():
             assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_texts_with_equal_hashes_have_their_own_ids():
+    """A sequence of two letters in which every half is the other one's opposite has the same polynomial hash as its opposite."""
+    one, other = "a", "b"
+    for _ in range(12):
+        one, other = one + other, other + one
+    data = np.frombuffer((one + other).encode(), dtype=np.uint8)
+    first, second = hash_exact_spans(data, np.array([0, len(one)]), np.array([len(one), len(data)]))
+    assert first == second
+    library = Tokenizer.from_file(vocabulary_file())
+    encoder = Encoder(read_vocabulary(vocabulary_file()))
+    for texts in ([one], ["so " + other, "plain", other], [one, other]):
+        for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_vocabularies_of_equal_size_have_their_own_encoders(tmp_path):
+    with open(vocabulary_file(), encoding="utf-8") as file:
+        changed = json.load(file)
+    numbers = changed["model"]["vocab"]
+    numbers["a"], numbers["b"] = numbers["b"], numbers["a"]
+    (tmp_path / "changed.json").write_text(json.dumps(changed), encoding="utf-8")
+    one, other = (shared_encoder(read_vocabulary(str(path))) for path in (vocabulary_file(), tmp_path / "changed.json"))
+    assert next(one.encode(pa.array(["a"]))).tolist() == next(other.encode(pa.array(["b"]))).tolist() == [numbers["b"]]
+
+
+def test_short_texts_fill_their_sequences(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'one two three four' AS text").coalesce(1)
+    rows = pack_documents(docs, vocabulary_file()).groupBy("sequence_id").agg({"length": "sum"}).collect()
+    assert sum(row[1] for row in rows) >= 0.98 * 2048 * len(rows)
+
+
 def test_differencing_evens_out_windows():
     assert sorted(np.bincount(differencing(np.array([8, 7, 6, 5, 4]), 2), [8, 7, 6, 5, 4])) == [14, 16]
     sizes = np.random.default_rng(3).integers(1, 512, 900)
@@ -105,22 +138,30 @@ def test_permutation_reaches_every_slot_once():
     assert permute(np.arange(1000), 1000).tolist() != permute(np.arange(1000), 1000, key=3).tolist()
 
 
-def test_shards_hold_all_sequences_at_fixed_places(spark, tmp_path):
-    docs = documents(spark)
-    docs.write.parquet(str(tmp_path / "docs"))
-    sequences = order_sequences(spark.read.parquet(str(tmp_path / "docs")), vocabulary_file(), length=50)
-    expected = {row["slot"]: bytes(row["ids"]) for row in sequences.collect()}
-    assert sorted(expected) == list(range(len(expected)))
-    path = str(tmp_path / "shards")
-    write_shards(sequences, path, shard_records=100)
-    assert {row["slot"]: bytes(row["ids"]) for row in read_shards(spark, path, 100, 0, 100).collect()} == expected
+def test_shards_hold_the_stream_at_fixed_places(spark, tmp_path):
+    """However the files are split, every slot holds the same part of the stream of all ids."""
+    documents(spark).repartition(3).write.option("parquet.block.size", 4096).parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    rows = docs.select("text", "_metadata.file_path", "_metadata.row_index").orderBy("file_path", "row_index").collect()
+    library = Tokenizer.from_file(vocabulary_file())
+    stream = [number for row in rows for number in [*library.encode(row["text"] or "", add_special_tokens=False).ids, 1]]
+    stream = np.array([*stream, *[1] * (-len(stream) % 50)], dtype="<u2").reshape(-1, 50)
+    expected = {int(slot): ids.tobytes() for slot, ids in zip(permute(np.arange(len(stream)), len(stream)), stream, strict=True)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for number, size in enumerate(("128m", "5k", "20k")):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        path = str(tmp_path / f"shards-{number}")
+        write_shards(order_sequences(spark.read.parquet(str(tmp_path / "docs")), vocabulary_file(), length=50), path, shard_records=100)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert {row["slot"]: bytes(row["ids"]) for row in read_shards(spark, path, 100, 0, 100).collect()} == expected
     resumed = read_shards(spark, path, 100, 150, 100).collect()
     assert {row["slot"] for row in resumed} == set(range(150, len(expected)))
     shard = next(name for name in os.listdir(f"{path}/shard=1") if name.startswith("part"))
     with open(f"{path}/shard=1/{shard}", "rb") as file:
         file.seek(7 * 101)
         assert file.read(100) == expected[107]
-    ids = np.frombuffer(b"".join(expected.values()), "<u2")
-    library = Tokenizer.from_file(vocabulary_file())
-    wanted = sum(len(library.encode(row[1] or "", add_special_tokens=False).ids) for row in odd_documents())
-    assert np.count_nonzero(ids != 1) == wanted
+
+
+def test_no_documents_give_no_shards(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert ordered_corpus(spark, str(tmp_path)).count() == 0

@@ -14,7 +14,7 @@ from loupe.llm.mixing import mixed_documents
 from loupe.llm.near_copies import without_near_copies
 from loupe.llm.packing import packed_corpus
 from loupe.llm.toxicity import without_toxic
-from loupe.session import read_table, scratch_dir
+from loupe.session import delete_scratch, read_table, scratch_dir
 
 STAGES = [
     ("toxicity", without_toxic),
@@ -26,10 +26,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each stage's result is a table in the shared folder, so none is computed twice."""
-    docs = read_table(spark, data_dir, "documents")
+    """Apply all stages to the documents; each stage's result is a table in the shared folder until the next one is written."""
+    docs, before = read_table(spark, data_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch_dir(spark, name.replace(" ", "-"))
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            delete_scratch(spark, before)
+        before = path
     return docs

@@ -80,6 +80,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/loupe/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_dir` named for this run and that nothing reads any more."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def make_once(spark: SparkSession, path: str, make: Callable[[str], None]) -> str:
     """Let ``make`` write the folder ``path`` unless it exists; an unfinished folder never has that name."""
     files = spark._jvm.org.apache.hadoop.fs

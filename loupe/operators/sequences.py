@@ -204,6 +204,22 @@ def running_sum(df: DataFrame, keys: list[str], order: Sequence, value: str, nam
     return out.withColumn(name, F.col("_prev") + F.col("_lsum")).drop(SEG, MID, "_v", "_lsum", "_prev")
 
 
+def carry_forward(df: DataFrame, keys: list[str], order: Sequence, columns: list[str],
+                  num_partitions: int | None = None) -> DataFrame:
+    """Give each of ``columns`` its latest value that isn't NULL, from this row or an earlier one of the key.
+
+    A segment needs earlier values only for its first key, which leaves at most two rows
+    for each segment to broadcast.
+    """
+    seg = segment(df, keys, order, num_partitions)
+    ends = seg.groupBy(SEG, *keys).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(MID))).alias(c) for c in columns]) \
+        .withColumn("_segments", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where("_segments > 1") \
+        .select(SEG, *keys, *[F.last(c, ignorenulls=True).over(_prior(keys)).alias(f"_earlier_{c}") for c in columns])
+    local = _local_window(keys).rowsBetween(Window.unboundedPreceding, 0)
+    latest = {c: F.coalesce(F.last(c, ignorenulls=True).over(local), f"_earlier_{c}") for c in columns}
+    return seg.join(F.broadcast(ends), [SEG, *keys], "left").withColumns(latest).select(*df.columns)
+
+
 def tie_average_rank(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     """Ascending rank of ``value`` within keys, ties sharing their average rank.
 

@@ -9,6 +9,7 @@ from loupe.plans import applicants as A
 from loupe.plans import branches as B
 from loupe.plans import incremental as INC
 from loupe.plans import intake as IN
+from loupe.plans import ledger as L
 from loupe.plans import models as M
 from loupe.plans import repayments as R
 from loupe.plans import scoring as S
@@ -64,6 +65,10 @@ CASES = [
     (B.branch_repayment_rollup, B.BRANCH_LATENESS_ROLLUP_SQL, ["unit_id"]),
     (INC.intake_upsert_features, INC.INTAKE_LATEST_FEATURES_SQL, ["row_id"]),
     (INC.repayment_ledger_merge, INC.LEDGER_SQL, ["account_id", "installment_no"]),
+    (L.payment_allocation, L.PAYMENT_ALLOCATION_SQL, ["account_id", "paid_with", "settles"]),
+    (L.account_statements, L.ACCOUNT_STATEMENTS_SQL, ["account_id", "month"]),
+    (L.ledger_restatement, L.LEDGER_RESTATEMENT_SQL, ["due_month", "known_month"]),
+    (L.delinquency_roll_rates, L.ROLL_RATES_SQL, ["month", "stage", "next_stage"]),
     (IS.stream_intake_quarantine, IS.QUARANTINED_LINES_SQL, ["file_name", "line_no"]),
     (RS.stream_repayment_totals, RS.ACCOUNT_RUNNING_TOTALS_SQL, ["account_id"]),
     (RS.stream_late_alerts, RS.FIRST_SERIOUS_LATE_ALERTS_SQL, ["account_id"]),

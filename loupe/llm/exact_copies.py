@@ -2,7 +2,7 @@
 
 Texts are equal when they are the same after lower-casing A-Z only.  Rows are
 compared by length first, then by a hash of their beginnings, and only rows that
-still share both with another row have their whole content hashed.
+still share both with another row are compared by a hash of their whole content.
 
 Odd rows: a null text counts as an empty one.  Of equal texts the row with the
 largest id stays; a row without an id stays only if no copy has one.  Rows that
@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loupe.session import read_table
+from loupe.llm.hot_keys import join_groups
+from loupe.session import checkpoint, read_table
 
 #: Code points of a text's beginning that are hashed before the whole text is.
 BEGINNING = 64
@@ -34,28 +35,26 @@ def text_digest(text: Column) -> Column:
     return F.sha2(fold_ascii(F.coalesce(text, F.lit(""))), 256)
 
 
-def _shared(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).count().where("count > 1").drop("count")
+def described(docs: DataFrame) -> DataFrame:
+    """A stored table of what ``docs`` (doc_id, text) are compared by, so that texts are read once and never shuffled."""
+    text = F.coalesce("text", F.lit(""))
+    return checkpoint(docs.select("doc_id", F.octet_length(text).alias("bytes"), F.xxhash64(fold_ascii(F.substring(text, 1, BEGINNING))).alias("beginning"),
+                                  text_digest(F.col("text")).alias("text_sha256")))
 
 
-def copy_groups(docs: DataFrame) -> DataFrame:
-    """Texts that several rows of ``docs`` (doc_id, text) hold: text_sha256, keep_id and group_size."""
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.octet_length(text).alias("bytes"),
-                       F.xxhash64(fold_ascii(F.substring(text, 1, BEGINNING))).alias("beginning"))
-    same_length = _shared(rows, "bytes")
-    same_beginning = _shared(rows.select("bytes", "beginning").join(same_length, "bytes", "left_semi"), "bytes", "beginning")
-    return rows.join(same_beginning, ["bytes", "beginning"], "left_semi") \
-        .select("doc_id", text_digest(F.col("text")).alias("text_sha256")) \
-        .groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")) \
-        .where("group_size > 1")
+def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """Values of ``keys`` that several rows hold, with the number of rows and their largest id."""
+    return rows.groupBy(*keys).agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_rows")).where("group_rows > 1")
 
 
 def exact_copies(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs``: the row of its text that stays, and how many rows hold the text."""
-    rows = docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256"))
-    return rows.join(copy_groups(docs), "text_sha256", "left").select(
-        "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    rows = described(docs)
+    same_length = join_groups(rows, _shared(rows, "bytes").drop("keep_id"), ["bytes"])
+    same_beginning = join_groups(rows, _shared(same_length, "bytes", "beginning").drop("keep_id"), ["bytes", "beginning"])
+    groups = _shared(same_beginning, "text_sha256")
+    return join_groups(rows, groups, ["text_sha256"], "left").select(
+        "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_rows", F.lit(1)).alias("group_size"),
         F.col("doc_id").eqNullSafe(F.coalesce("keep_id", "doc_id")).alias("kept"), "text_sha256")
 
 

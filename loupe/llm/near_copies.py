@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loupe.llm.components import connected_components
+from loupe.llm.hot_keys import join_groups
 from loupe.llm.text_arrays import distinct, mix, shingles, text_blocks, words
 from loupe.session import checkpoint, read_table
 
@@ -128,7 +129,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """One row for each row of ``docs`` (doc_id, text): text_hash, n_shingles and component_id."""
     rows = checkpoint(describe_sets(docs, width, percent))
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("row"), F.min("doc_id").alias("smallest_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
+        F.min(F.struct("doc_id", "text_hash")).alias("row"), F.min("doc_id").alias("smallest_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"),
+        F.count(F.lit(1)).alias("group_rows"))
 
     keyed = sets.select("set_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("first_id"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
@@ -154,11 +156,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .select("set_id", "text", "component", "band", "left", "right") \
         .groupBy("component", "band", "left", "right").applyInArrow(run, "a long, b long")
     parts = connected_components(links).withColumnRenamed("node", "set_id")
-    named = sets.select("set_id", "smallest_id").join(parts, "set_id", "left") \
+    named = sets.select("set_id", "smallest_id", "group_rows").join(parts, "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("smallest_id").alias("component_id"))
-    names = named.join(smallest, "component").select("set_id", "component_id")
-    return rows.join(names, "set_id", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    names = named.join(smallest, "component").select("set_id", "component_id", "group_rows")
+    return join_groups(rows.drop("keys"), names, ["set_id"], "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

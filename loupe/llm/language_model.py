@@ -11,7 +11,8 @@ The corpus takes part as a whole.  The alphabet holds every character of its tex
 however rare; characters that only scored texts have count as one more.  In each
 round of training every partition starts from the common network, trains on an equal
 share of the positions of all its texts, other ones each time, and the partitions'
-networks are averaged by the number of positions they saw.
+networks are averaged by the number of positions they saw.  After the last round every
+position has been trained on once.
 
 Odd rows: a null or empty text has no characters, a sum of 0 and no mean.  Every row
 gives one row, whether its id is null, repeated or neither.
@@ -34,10 +35,12 @@ from loupe.session import read_table
 HIDDEN = 32
 SIDE = 4
 ROUNDS = 4
-#: Each round trains on one position in so many.
-STRIDE = 64
-#: Positions in a step of training, and of scoring.
-STEP, SCORE_STEP = 512, 8192
+#: Each round trains on one run of characters in so many; with as many rounds, every run has its turn.
+STRIDE = ROUNDS
+#: Neighbouring characters that are trained on together.
+RUN = 64
+#: Runs in a step of training, at first and at most, and characters in a step of scoring.
+FEWEST_RUNS, MOST_RUNS, SCORE_STEP = 8, 128, 8192
 _OTHER = 1
 
 
@@ -51,12 +54,15 @@ def _shapes(symbols: int) -> list[tuple[int, ...]]:
     return [(2 * SIDE, symbols, HIDDEN), (HIDDEN,), (symbols, HIDDEN), (symbols,), (groups, HIDDEN), (groups,)]
 
 
-def _unpack(flat: np.ndarray, symbols: int) -> list[np.ndarray]:
-    shapes = _shapes(symbols)
+def _split(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
     ends = np.cumsum([np.prod(shape) for shape in shapes])
     return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes, strict=True)]
 
 
+def _unpack(flat: np.ndarray, symbols: int) -> list[np.ndarray]:
+    return _split(flat, _shapes(symbols))
+
+
 def initial_network(alphabet: np.ndarray, seed: int = 5) -> np.ndarray:
     size = sum(math.prod(shape) for shape in _shapes(len(alphabet) + _OTHER + 1))
     return (np.random.default_rng(seed).standard_normal(size) * 0.1).astype(np.float32)
@@ -73,17 +79,15 @@ def _numbering(alphabet: np.ndarray) -> np.ndarray:
     return found
 
 
-def _symbols(data: np.ndarray, offsets: np.ndarray, numbering: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts as symbols with ``SIDE`` zeros around each, the positions of their characters, and each text's first character."""
+def _symbols(data: np.ndarray, offsets: np.ndarray, numbering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts as symbols with ``SIDE`` zeros around each, and each text's first character."""
     points = _code_points(data)
     bounds = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     numbers = numbering[points]
     symbols = np.zeros(len(points) + SIDE * len(offsets), dtype=np.int32)
-    at = np.arange(len(points), dtype=np.int32)
     for text, (start, end) in enumerate(itertools.pairwise(bounds.tolist()), 1):
         symbols[start + SIDE * text:end + SIDE * text] = numbers[start:end]
-        at[start:end] += SIDE * text
-    return symbols, at, bounds
+    return symbols, bounds
 
 
 _AROUND = [*range(-SIDE, 0), *range(1, SIDE + 1)]
@@ -108,38 +112,78 @@ def _by_group(wanted: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray,
     return order, groups, spans
 
 
-def _train(flat: np.ndarray, alphabet_size: int, symbols: np.ndarray, at: np.ndarray, rate: float, memory: list[np.ndarray]) -> None:
-    """One step on the characters at ``at``; changes the network in place."""
+def _hidden(embedded: np.ndarray, offset: np.ndarray, around: list[np.ndarray]) -> np.ndarray:
+    """The hidden layer before its threshold, from the symbols at each place around the positions."""
+    hidden = embedded[0].take(around[0], axis=0)
+    hidden += offset
+    found = np.empty_like(hidden)
+    for side in range(1, 2 * SIDE):
+        hidden += embedded[side].take(around[side], axis=0, out=found, mode="clip")
+    return hidden
+
+
+def _sums_by_symbol(symbols: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different symbols of some runs, and for each place around a position the sum of ``back`` where they stand there.
+
+    ``back`` has a row for each symbol and ``SIDE`` more at both ends, with zeros outside the runs' own positions.
+    """
+    order = np.argsort(symbols.astype(np.uint16) if symbols.max() < 1 << 16 else symbols, kind="stable")
+    ordered = symbols[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    # The neighbours of a symbol are the rows beside its own, so one look-up finds them for all places.
+    row, item = back.strides
+    beside = np.lib.stride_tricks.as_strided(back, (len(symbols), (2 * SIDE + 1) * HIDDEN), (row, item), writeable=False)
+    if len(first) * 16 < len(order):
+        ones = np.ones(len(order), dtype=np.float32)
+        sums = np.array([ones[start:end] @ beside[order[start:end]] for start, end in itertools.pairwise([*first.tolist(), len(order)])])
+    else:
+        sums = np.add.reduceat(beside[order], first)
+    # A position that has the symbol on its left stands on the symbol's right.
+    return ordered[first], sums.reshape(len(first), 2 * SIDE + 1, HIDDEN)[:, [SIDE - step for step in _AROUND]].transpose(1, 0, 2)
+
+
+def _move(values: np.ndarray, change: np.ndarray, mean: np.ndarray, square: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Values after a step against the mean change, in proportion to its usual size, and both memories."""
+    mean = mean + np.float32(0.1) * (change - mean)
+    square = square + np.float32(0.02) * (change * change - square)
+    return values - np.float32(rate) * mean / (np.sqrt(square) + np.float32(1e-6)), mean, square
+
+
+def _train(flat: np.ndarray, alphabet_size: int, runs: np.ndarray, rate: float, memory: list[np.ndarray]) -> None:
+    """One step on the characters of ``runs``, rows of symbols with ``SIDE`` more at both ends; changes the network in place."""
     embedded, offset, output, bias, group_output, group_bias = _unpack(flat, alphabet_size)
-    order, groups, spans = _by_group(symbols[at], alphabet_size)
-    at = at[order]
-    wanted, context = symbols[at], symbols[at[:, None] + _AROUND]
-    hidden = offset + sum(embedded[side][context[:, side]] for side in range(2 * SIDE))
-    active = np.maximum(hidden, 0)
-    change = np.zeros_like(flat)
-    to_embedded, to_offset, to_output, to_bias, to_group_output, to_group_bias = _unpack(change, alphabet_size)
+    inner = runs.shape[1] - 2 * SIDE
+    wanted = runs[:, SIDE:-SIDE].ravel()
+    hidden = _hidden(embedded, offset, [runs[:, SIDE + step:SIDE + step + inner].ravel() for step in _AROUND])
+    order, groups, spans = _by_group(wanted, alphabet_size)
+    wanted = wanted[order]
+    active = np.maximum(hidden, 0).take(order, axis=0)
+    # Places between texts are no characters.
+    share = (wanted > 0).astype(np.float32)
+    share /= share.sum()
+    places = embedded.size
+    change = np.zeros(len(flat) - places, dtype=np.float32)
+    to_offset, to_output, to_bias, to_group_output, to_group_bias = _split(change, _shapes(alphabet_size)[1:])
     slope = _softmax(group_output @ active.T + group_bias[:, None])
-    slope[groups, np.arange(len(at))] -= 1
-    slope /= len(at)
+    slope[groups, np.arange(len(wanted))] -= 1
+    slope *= share
     back = slope.T @ group_output
     to_group_output[:], to_group_bias[:] = slope @ active, slope.sum(axis=1)
     for rows, members in spans:
         slope = _softmax(output[members] @ active[rows].T + bias[members, None])
         slope[wanted[rows] - members.start, np.arange(slope.shape[1])] -= 1
-        slope /= len(at)
+        slope *= share[rows]
         back[rows] += slope.T @ output[members]
         to_output[members], to_bias[members] = slope @ active[rows], slope.sum(axis=1)
-    back *= hidden > 0
+    back *= active > 0
     to_offset[:] = back.sum(axis=0)
-    for side in range(2 * SIDE):
-        order = np.argsort(context[:, side])
-        ordered = context[order, side]
-        first = np.flatnonzero(np.diff(ordered, prepend=-1))
-        to_embedded[side][ordered[first]] = np.add.reduceat(back[order], first)
-    mean, square = memory
-    mean += 0.1 * (change - mean)
-    square += 0.02 * (change ** 2 - square)
-    flat -= (rate * mean / (np.sqrt(square) + 1e-6)).astype(np.float32)
+    placed = np.zeros((runs.size + 2 * SIDE, HIDDEN), dtype=np.float32)
+    placed[order + (order // inner * 2 + 2) * SIDE] = back
+    found, sums = _sums_by_symbol(runs.ravel(), placed)
+    # Only embeddings of symbols that occur here are moved, whatever the size of the alphabet.
+    mean, square = (_unpack(part, alphabet_size)[0] for part in memory)
+    embedded[:, found], mean[:, found], square[:, found] = _move(embedded[:, found], sums, mean[:, found], square[:, found], rate)
+    flat[places:], memory[0][places:], memory[1][places:] = _move(flat[places:], change, memory[0][places:], memory[1][places:], rate)
 
 
 def find_alphabet(docs: DataFrame) -> np.ndarray:
@@ -164,6 +208,14 @@ def fit(docs: DataFrame, rounds: int = ROUNDS, stride: int = STRIDE) -> tuple[np
     return alphabet, network
 
 
+def chosen_runs(symbols: np.ndarray, turn: int, stride: int) -> np.ndarray:
+    """The runs that a round trains on, in random order, each with ``SIDE`` symbols more at both ends."""
+    count = -(-(len(symbols) - 2 * SIDE) // RUN)
+    padded = np.pad(symbols, (0, count * RUN + 2 * SIDE - len(symbols)))
+    runs = np.lib.stride_tricks.sliding_window_view(padded, RUN + 2 * SIDE)[::RUN][turn * stride // ROUNDS % stride::stride]
+    return runs[np.random.default_rng([turn, len(symbols)]).permutation(len(runs))]
+
+
 def _train_round(docs: DataFrame, alphabet: np.ndarray, network: np.ndarray, turn: int, stride: int, rate: float) -> np.ndarray:
     shared = docs.sparkSession.sparkContext.broadcast((alphabet, network))
 
@@ -173,11 +225,15 @@ def _train_round(docs: DataFrame, alphabet: np.ndarray, network: np.ndarray, tur
         flat, seen, memory = start.copy(), 0, [np.zeros_like(start), np.full_like(start, 1e-8)]
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch["text"], 1 << 20):
-                symbols, at, _ = _symbols(data, offsets, numbering)
-                chosen = np.random.default_rng([turn, len(at)]).permutation(at[turn * stride // ROUNDS % stride::stride])
-                for first in range(0, len(chosen), STEP):
-                    _train(flat, size, symbols, chosen[first:first + STEP], rate, memory)
-                seen += len(chosen)
+                runs = chosen_runs(_symbols(data, offsets, numbering)[0], turn, stride)
+                runs = runs[runs[:, SIDE:-SIDE].any(axis=1)]
+                first = 0
+                while first < len(runs):
+                    # Steps grow, so that few texts still give many of them.
+                    count = min(MOST_RUNS, max(FEWEST_RUNS, seen // RUN // 64))
+                    _train(flat, size, runs[first:first + count], rate, memory)
+                    seen += np.count_nonzero(runs[first:first + count, SIDE:-SIDE])
+                    first += count
         if seen:
             yield pa.RecordBatch.from_pydict({"seen": [seen], "network": pa.array([flat], pa.list_(pa.float32()))})
 
@@ -203,24 +259,23 @@ class Scorer:
 
     def sums(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of characters of each text, and the sum of their log-probabilities."""
-        symbols, at, bounds = _symbols(data, offsets, self.numbering)
-        found = np.zeros(len(at) + 1)
-        for first in range(0, len(at), SCORE_STEP):
-            here = at[first:first + SCORE_STEP]
-            order, groups, spans = _by_group(symbols[here], len(self.bias))
-            here = here[order]
-            active = self.embedded[0].take(symbols[here + _AROUND[0]], axis=0)
-            active += self.offset
-            for side, step in enumerate(_AROUND[1:], 1):
-                active += self.embedded[side].take(symbols[here + step], axis=0)
+        symbols, bounds = _symbols(data, offsets, self.numbering)
+        found = np.zeros(len(symbols) + 1)
+        for first in range(SIDE, len(symbols) - SIDE, SCORE_STEP):
+            end = min(first + SCORE_STEP, len(symbols) - SIDE)
+            wanted = symbols[first:end]
+            order, groups, spans = _by_group(wanted, len(self.bias))
+            active = _hidden(self.embedded, self.offset, [symbols[first + step:end + step] for step in _AROUND]).take(order, axis=0)
             np.maximum(active, 0, out=active)
             chosen = _log_chance(self.group_output @ active.T + self.group_bias[:, None], groups)
-            wanted = symbols[here]
+            wanted = wanted[order]
             for rows, members in spans:
                 chosen[rows] += _log_chance(self.output[members] @ active[rows].T + self.bias[members, None], wanted[rows] - members.start)
-            found[first + 1 + order] = chosen
+            # Places between texts are no characters.
+            found[first + 1 + order] = chosen * (wanted > 0)
         total = np.cumsum(found)
-        return np.diff(bounds), total[bounds[1:]] - total[bounds[:-1]]
+        ends = total[bounds + SIDE * np.arange(1, len(bounds) + 1)]
+        return np.diff(bounds), np.diff(ends)
 
 
 def score(docs: DataFrame, alphabet: np.ndarray, network: np.ndarray) -> DataFrame:

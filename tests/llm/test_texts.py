@@ -156,6 +156,48 @@ def test_language_model_tells_rare_characters_apart(spark):
     assert right["mean_log_likelihood"] > shuffled["mean_log_likelihood"] + 0.3
 
 
+def test_language_model_trains_on_every_character_once():
+    side = language_model.SIDE
+    # Every character is different, with places between texts among them.
+    symbols = np.arange(5003 + 2 * side, dtype=np.int32)
+    symbols[:side] = symbols[-side:] = symbols[700:700 + side] = 0
+    runs = [language_model.chosen_runs(symbols, turn, language_model.STRIDE) for turn in range(language_model.ROUNDS)]
+    seen = np.concatenate([part[:, side:-side].ravel() for part in runs])
+    assert sorted(seen[seen > 0]) == sorted(symbols[symbols > 0])
+    whole = np.concatenate(runs)
+    assert all((np.diff(run[run > 0]) >= 1).all() for run in whole)
+
+
+def test_language_model_steps_follow_the_slope():
+    rng = np.random.default_rng(2)
+    size, side = 12, language_model.SIDE
+    network = rng.standard_normal(len(language_model.initial_network(np.arange(size - 2)))) * 0.3
+    runs = rng.integers(1, size, (3, 10 + 2 * side)).astype(np.int32)
+    runs[1, side + 4:side + 8] = 0
+    shift = np.zeros(len(network), dtype=np.float32)
+    # From empty memories, the first one ends up as a tenth of the slope.
+    memory = [np.zeros_like(shift), np.full_like(shift, 1e-8)]
+    language_model._train(network.astype(np.float32), size, runs, 0.01, memory)
+
+    def loss(flat: np.ndarray) -> float:
+        embedded, offset, output, bias, group_output, group_bias = language_model._unpack(flat, size)
+        width, found = language_model._group_width(size), []
+        for run in runs:
+            for at in range(side, len(run) - side):
+                if run[at]:
+                    around = [*run[at - side:at], *run[at + 1:at + 1 + side]]
+                    hidden = np.maximum(offset + sum(embedded[place][symbol] for place, symbol in enumerate(around)), 0)
+                    groups, logits = np.exp(group_output @ hidden + group_bias), np.exp(output @ hidden + bias)
+                    group = run[at] // width
+                    found.append(np.log(groups[group] / groups.sum() * logits[run[at]] / logits[group * width:(group + 1) * width].sum()))
+        return -np.mean(found)
+
+    for at in [*rng.integers(0, len(network), 60), *range(len(network) - 20, len(network))]:
+        shift[:] = 0
+        shift[at] = 1e-4
+        assert memory[0][at] * 10 == pytest.approx((loss(network + shift) - loss(network - shift)) / 2e-4, abs=1e-4)
+
+
 def test_language_model_scores_equal_a_plain_computation():
     rng = np.random.default_rng(1)
     alphabet = np.array(sorted(map(ord, "abcCé ")), dtype=np.uint32)

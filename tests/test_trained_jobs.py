@@ -86,6 +86,19 @@ def test_nothing_to_learn(spark, tmp_path):
         assert {r["probability"] for r in out.collect()} == {wanted}
 
 
+def test_training_rows_are_dealt_out_evenly(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "TASK_ROWS", 100)
+    fitted = []
+    monkeypatch.setattr(classifiers.Pipeline, "fit", lambda self, rows: fitted.append(rows))
+    rows = spark.range(0, 1000, 1, 1).selectExpr("CAST(id % 2 AS double) AS label", "CAST(id AS double) AS x", "id")
+    classifiers.train(rows, ["x"], 1)
+    held = [r["count"] for r in fitted[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 1000 and max(held) <= 110
+    assert sorted(r["x"] for r in fitted[0].collect()) == [float(at) for at in range(1000)]
+    classifiers.train(rows.limit(90), ["x"], 1)
+    assert fitted[1].count() == 90
+
+
 def test_second_prediction_trains_nothing(spark, sf0001, tmp_path, monkeypatch):
     first = supervised.rf_predict(spark, sf0001, str(tmp_path / "models")).collect()
     kept = sorted(path.name for path in (tmp_path / "models").iterdir())

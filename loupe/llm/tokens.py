@@ -25,7 +25,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Pieces remembered before the memory starts afresh; it takes about 40 bytes each.
 MOST_PIECES = 2_000_000
-_BLOCK = 1 << 21
+#: Bytes of text encoded together; a block takes about 60 times as much memory.
+_BLOCK = 1 << 19
 
 
 def vocabulary_file() -> str:

@@ -23,6 +23,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,9 @@ STRIDE = ROUNDS
 #: Neighbouring characters that are trained on together.
 RUN = 64
 #: Runs in a step of training, at first and at most, and characters in a step of scoring.
-FEWEST_RUNS, MOST_RUNS, SCORE_STEP = 8, 128, 8192
+FEWEST_RUNS, MOST_RUNS, SCORE_STEP = 8, 128, 32768
+#: Rows of the hidden layer that are looked up at once.
+ROWS_AT_ONCE = 4096
 _OTHER = 1
 
 
@@ -54,13 +57,19 @@ def _shapes(symbols: int) -> list[tuple[int, ...]]:
     return [(2 * SIDE, symbols, HIDDEN), (HIDDEN,), (symbols, HIDDEN), (symbols,), (groups, HIDDEN), (groups,)]
 
 
-def _split(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
-    ends = np.cumsum([np.prod(shape) for shape in shapes])
-    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes, strict=True)]
+@lru_cache(maxsize=4)
+def _places(symbols: int) -> list[tuple[int, int, tuple[int, ...]]]:
+    """Start, end and shape of every part of the network."""
+    shapes = _shapes(symbols)
+    ends = itertools.accumulate(map(math.prod, shapes), initial=0)
+    return [(start, end, shape) for (start, end), shape in zip(itertools.pairwise(ends), shapes, strict=True)]
 
 
-def _unpack(flat: np.ndarray, symbols: int) -> list[np.ndarray]:
-    return _split(flat, _shapes(symbols))
+def _unpack(flat: np.ndarray, symbols: int, first: int = 0) -> list[np.ndarray]:
+    """The network's parts from ``first`` on, where ``flat`` begins."""
+    places = _places(symbols)[first:]
+    begin = places[0][0]
+    return [flat[start - begin:end - begin].reshape(shape) for start, end, shape in places]
 
 
 def initial_network(alphabet: np.ndarray, seed: int = 5) -> np.ndarray:
@@ -82,7 +91,8 @@ def _numbering(alphabet: np.ndarray) -> np.ndarray:
 def _symbols(data: np.ndarray, offsets: np.ndarray, numbering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Texts as symbols with ``SIDE`` zeros around each, and each text's first character."""
     points = _code_points(data)
-    bounds = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+    # Every character has one byte that doesn't continue another.
+    bounds = offsets - np.searchsorted(np.flatnonzero((data & 0xC0) == 0x80), offsets)
     numbers = numbering[points]
     symbols = np.zeros(len(points) + SIDE * len(offsets), dtype=np.int32)
     for text, (start, end) in enumerate(itertools.pairwise(bounds.tolist()), 1):
@@ -93,11 +103,12 @@ def _symbols(data: np.ndarray, offsets: np.ndarray, numbering: np.ndarray) -> tu
 _AROUND = [*range(-SIDE, 0), *range(1, SIDE + 1)]
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Probabilities by column, in place."""
+def _slope(logits: np.ndarray, chosen: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """What each column's loss gains with its logits, times the column's share; in place."""
     logits -= logits.max(axis=0)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=0)
+    logits *= share / logits.sum(axis=0)
+    logits.reshape(-1)[chosen.astype(np.intp) * len(share) + np.arange(len(share))] -= share
     return logits
 
 
@@ -112,13 +123,17 @@ def _by_group(wanted: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray,
     return order, groups, spans
 
 
-def _hidden(embedded: np.ndarray, offset: np.ndarray, around: list[np.ndarray]) -> np.ndarray:
-    """The hidden layer before its threshold, from the symbols at each place around the positions."""
-    hidden = embedded[0].take(around[0], axis=0)
-    hidden += offset
-    found = np.empty_like(hidden)
-    for side in range(1, 2 * SIDE):
-        hidden += embedded[side].take(around[side], axis=0, out=found, mode="clip")
+def _hidden(embedded: np.ndarray, offset: np.ndarray, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The hidden layer at some positions of ``symbols``, ``ROWS_AT_ONCE`` of them at once."""
+    hidden = np.empty((len(at), HIDDEN), dtype=np.float32)
+    found = np.empty((min(len(at), ROWS_AT_ONCE), HIDDEN), dtype=np.float32)
+    for first in range(0, len(at), ROWS_AT_ONCE):
+        rows, places = hidden[first:first + ROWS_AT_ONCE], at[first:first + ROWS_AT_ONCE]
+        embedded[0].take(symbols[places - SIDE], axis=0, out=rows, mode="clip")
+        rows += offset
+        for side, step in enumerate(_AROUND[1:], 1):
+            rows += embedded[side].take(symbols[places + step], axis=0, out=found[:len(rows)], mode="clip")
+        np.maximum(rows, 0, out=rows)
     return hidden
 
 
@@ -130,14 +145,18 @@ def _sums_by_symbol(symbols: np.ndarray, back: np.ndarray) -> tuple[np.ndarray,
     order = np.argsort(symbols.astype(np.uint16) if symbols.max() < 1 << 16 else symbols, kind="stable")
     ordered = symbols[order]
     first = np.flatnonzero(np.diff(ordered, prepend=-1))
-    # The neighbours of a symbol are the rows beside its own, so one look-up finds them for all places.
-    row, item = back.strides
-    beside = np.lib.stride_tricks.as_strided(back, (len(symbols), (2 * SIDE + 1) * HIDDEN), (row, item), writeable=False)
+    # The neighbours of a symbol are the rows beside its own, so one look-up finds them for all places.  They are copied as one item.
+    width = (2 * SIDE + 1) * HIDDEN
+    beside = np.ndarray(len(symbols), f"V{width * back.itemsize}", back, strides=back.strides[:1])
     if len(first) * 16 < len(order):
-        ones = np.ones(len(order), dtype=np.float32)
-        sums = np.array([ones[start:end] @ beside[order[start:end]] for start, end in itertools.pairwise([*first.tolist(), len(order)])])
+        ones = np.ones(ROWS_AT_ONCE // 4, dtype=np.float32)
+        sums = np.zeros((len(first), width), dtype=np.float32)
+        for total, (start, end) in zip(sums, itertools.pairwise([*first.tolist(), len(order)])):
+            for at in range(start, end, len(ones)):
+                rows = beside[order[at:min(at + len(ones), end)]].view(np.float32).reshape(-1, width)
+                total += ones[:len(rows)] @ rows
     else:
-        sums = np.add.reduceat(beside[order], first)
+        sums = np.add.reduceat(beside[order].view(np.float32).reshape(-1, width), first)
     # A position that has the symbol on its left stands on the symbol's right.
     return ordered[first], sums.reshape(len(first), 2 * SIDE + 1, HIDDEN)[:, [SIDE - step for step in _AROUND]].transpose(1, 0, 2)
 
@@ -154,32 +173,32 @@ def _train(flat: np.ndarray, alphabet_size: int, runs: np.ndarray, rate: float,
     embedded, offset, output, bias, group_output, group_bias = _unpack(flat, alphabet_size)
     inner = runs.shape[1] - 2 * SIDE
     wanted = runs[:, SIDE:-SIDE].ravel()
-    hidden = _hidden(embedded, offset, [runs[:, SIDE + step:SIDE + step + inner].ravel() for step in _AROUND])
     order, groups, spans = _by_group(wanted, alphabet_size)
     wanted = wanted[order]
-    active = np.maximum(hidden, 0).take(order, axis=0)
+    symbols, at = runs.ravel(), order + (order // inner * 2 + 1) * SIDE
+    active = _hidden(embedded, offset, symbols, at)
     # Places between texts are no characters.
     share = (wanted > 0).astype(np.float32)
     share /= share.sum()
     places = embedded.size
     change = np.zeros(len(flat) - places, dtype=np.float32)
-    to_offset, to_output, to_bias, to_group_output, to_group_bias = _split(change, _shapes(alphabet_size)[1:])
-    slope = _softmax(group_output @ active.T + group_bias[:, None])
-    slope[groups, np.arange(len(wanted))] -= 1
-    slope *= share
+    to_offset, to_output, to_bias, to_group_output, to_group_bias = _unpack(change, alphabet_size, 1)
+    logits = group_output @ active.T
+    logits += group_bias[:, None]
+    slope = _slope(logits, groups, share)
     back = slope.T @ group_output
     to_group_output[:], to_group_bias[:] = slope @ active, slope.sum(axis=1)
     for rows, members in spans:
-        slope = _softmax(output[members] @ active[rows].T + bias[members, None])
-        slope[wanted[rows] - members.start, np.arange(slope.shape[1])] -= 1
-        slope *= share[rows]
+        logits = output[members] @ active[rows].T
+        logits += bias[members, None]
+        slope = _slope(logits, wanted[rows] - members.start, share[rows])
         back[rows] += slope.T @ output[members]
         to_output[members], to_bias[members] = slope @ active[rows], slope.sum(axis=1)
     back *= active > 0
-    to_offset[:] = back.sum(axis=0)
+    to_offset[:] = np.ones(len(back), dtype=np.float32) @ back
     placed = np.zeros((runs.size + 2 * SIDE, HIDDEN), dtype=np.float32)
-    placed[order + (order // inner * 2 + 2) * SIDE] = back
-    found, sums = _sums_by_symbol(runs.ravel(), placed)
+    placed[at + SIDE] = back
+    found, sums = _sums_by_symbol(symbols, placed)
     # Only embeddings of symbols that occur here are moved, whatever the size of the alphabet.
     mean, square = (_unpack(part, alphabet_size)[0] for part in memory)
     embedded[:, found], mean[:, found], square[:, found] = _move(embedded[:, found], sums, mean[:, found], square[:, found], rate)
@@ -265,8 +284,7 @@ class Scorer:
             end = min(first + SCORE_STEP, len(symbols) - SIDE)
             wanted = symbols[first:end]
             order, groups, spans = _by_group(wanted, len(self.bias))
-            active = _hidden(self.embedded, self.offset, [symbols[first + step:end + step] for step in _AROUND]).take(order, axis=0)
-            np.maximum(active, 0, out=active)
+            active = _hidden(self.embedded, self.offset, symbols, order + first)
             chosen = _log_chance(self.group_output @ active.T + self.group_bias[:, None], groups)
             wanted = wanted[order]
             for rows, members in spans:

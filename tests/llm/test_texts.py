@@ -1,6 +1,7 @@
 """Chat format, fingerprints, toxicity, licences and the language model on small made-up texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -198,6 +199,23 @@ def test_language_model_steps_follow_the_slope():
         assert memory[0][at] * 10 == pytest.approx((loss(network + shift) - loss(network - shift)) / 2e-4, abs=1e-4)
 
 
+def test_language_model_sums_frequent_characters_in_small_pieces():
+    rng = np.random.default_rng(4)
+    side = language_model.SIDE
+    symbols = np.where(rng.random(16_000) < 0.9, 2, rng.integers(1, 40, 16_000)).astype(np.int32)
+    back = rng.standard_normal((len(symbols) + 2 * side, language_model.HIDDEN)).astype(np.float32)
+    tracemalloc.start()
+    found, sums = language_model._sums_by_symbol(symbols, back)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4_000_000
+    assert found.tolist() == sorted(set(symbols.tolist()))
+    for place, step in enumerate([*range(-side, 0), *range(1, side + 1)]):
+        for at, symbol in enumerate(found):
+            wanted = back[np.flatnonzero(symbols == symbol) + side - step].sum(axis=0, dtype=np.float64)
+            np.testing.assert_allclose(sums[place, at], wanted, atol=1e-2)
+
+
 def test_language_model_scores_equal_a_plain_computation():
     rng = np.random.default_rng(1)
     alphabet = np.array(sorted(map(ord, "abcCé ")), dtype=np.uint32)
